@@ -95,6 +95,33 @@ def check_volume(volume: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def gate_verdict(
+    observed: int,
+    day_counts: dict[dt.date, int],
+    load_date: dt.date,
+    low: Decimal = LOW,
+    high: Decimal = HIGH,
+) -> dict:
+    """The gate for one load from known per-day fact counts (a small dict
+    kept by the warehouse), with the same rules as ``check_volume``."""
+    earlier = {d: n for d, n in day_counts.items() if n > 0 and d < load_date}
+    if not earlier:
+        base_date, base = None, 0
+    else:
+        base_date = max(earlier)
+        base = earlier[base_date]
+    lower, upper = Decimal(base) * low, Decimal(base) * high
+    if base_date is None:
+        status = "no_baseline"
+    else:
+        status = "pass" if lower <= observed <= upper else "fail"
+    return {
+        "load_date": load_date, "observed": observed, "baseline_date": base_date,
+        "baseline": base, "lower": lower, "upper": upper, "status": status,
+        "passed": status != "fail",
+    }
+
+
 class VolumeGateError(RuntimeError):
     """Raised when a load's volume is outside the accepted range."""
 

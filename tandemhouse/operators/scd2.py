@@ -117,17 +117,23 @@ def append_versions(
 
 
 def scd2_apply(
-    dim: DataFrame, changes_in: DataFrame, load_date: str | dt.date
+    dim: DataFrame,
+    changes_in: DataFrame,
+    load_date: str | dt.date,
+    start_after: int | None = None,
 ) -> DataFrame:
     """The idempotent merge of one load day: roll back D, detect, expire,
     append. ``changes_in`` is the day's normalised profiles, one per member.
 
     Applying the same day to the result returns the same rows, ids included,
     because rollback removes exactly what the load added and ids are the
-    rank of the changed members above the rolled-back maximum.
+    rank of the changed members above the rolled-back maximum. A caller that
+    knows that maximum (no version took effect on or after D) passes it as
+    ``start_after`` to save a scan.
     """
     start = reopen_versions(dim, load_date)
     changed = detect_changes(changes_in, start, load_date)
     expired = expire_versions(start, changed, load_date)
-    new = append_versions(changed, load_date, max_id(start))
+    first = max_id(start) if start_after is None else start_after
+    new = append_versions(changed, load_date, first)
     return expired.unionByName(new)
