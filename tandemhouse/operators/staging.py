@@ -45,10 +45,12 @@ def latest_exports(feed: DataFrame) -> DataFrame:
     return feed.join(F.broadcast(latest), ["feed_date", "exported_at"], "left_semi")
 
 
-def type_profiles(feed: DataFrame) -> DataFrame:
-    """Type text feed rows by the bulk-load rules; no row is dropped."""
-    cols = [F.col("feed_date"), parse_user_id("user_id").alias("user_id"),
-            parse_last_login("last_login").alias("last_login")]
+def type_profiles(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type text feed rows by the bulk-load rules; no row is dropped.
+    Columns named in ``keep`` are passed through unchanged."""
+    cols = [F.col(c) for c in keep]
+    cols += [F.col("feed_date"), parse_user_id("user_id").alias("user_id"),
+             parse_last_login("last_login").alias("last_login")]
     cols += [null_if_empty(c).alias(c) for c in _TEXT_PROFILE_COLUMNS]
     return feed.select(*cols)
 

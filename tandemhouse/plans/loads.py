@@ -85,6 +85,7 @@ def load_day(
     gate: bool = True,
     rewind: bool = False,
     refuse_past: bool = True,
+    source: str | None = None,
 ) -> LoadReport:
     """Load one day into the warehouse as one commit.
 
@@ -134,6 +135,7 @@ def load_day(
             max_id=int(stats["max_id"] or 0), max_effective=stats["max_effective"],
             staged_rows=report.staged_rows, changes=report.changes,
             new_versions=report.new_versions, gate_status=report.gate_status,
+            source=source,
         ),
     )
     return report

@@ -51,6 +51,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("changes", T.LongType()),
         T.StructField("new_versions", T.LongType()),
         T.StructField("gate_status", T.StringType()),
+        T.StructField("source", T.StringType()),
     ]
 )
 
@@ -72,6 +73,7 @@ class Commit:
     changes: int | None = None
     new_versions: int | None = None
     gate_status: str | None = None
+    source: str | None = None  # what the commit loaded, e.g. one export
 
 
 @dataclass
@@ -120,6 +122,9 @@ class Warehouse:
     def head(self) -> dict:
         return self.log()[-1]
 
+    def applied_sources(self) -> set[str]:
+        return {c["source"] for c in self.log() if c["source"]}
+
     def last_load_date(self) -> dt.date | None:
         dates = [r["load_date"] for r in self.log() if r["action"] == "load"]
         return dates[-1] if dates else None
@@ -227,7 +232,7 @@ class Warehouse:
             dimension_path or self._dimension_dir(commit_id), fact_path,
             dict(commit.fact_days), commit.clear_from, int(commit.max_id),
             commit.max_effective, commit.staged_rows, commit.changes,
-            commit.new_versions, commit.gate_status,
+            commit.new_versions, commit.gate_status, commit.source,
         )
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
