@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import OPEN_DATE, as_date, date_lit, days_before
@@ -137,3 +137,47 @@ def scd2_apply(
     first = max_id(start) if start_after is None else start_after
     new = append_versions(changed, load_date, first)
     return expired.unionByName(new)
+
+
+def repair_history(dim: DataFrame) -> DataFrame:
+    """Rebuild clean validity intervals from a dirty dimension.
+
+    Per member, versions are ordered by (effective_date, id). Of several
+    versions opened on the same day only the one with the greatest id is
+    kept (the last write of that day). Each kept version then runs until
+    the day before its successor opens, and only the last one is current
+    and open. This removes duplicate current versions, overlapping
+    intervals and intervals that end before they begin, while every
+    version keeps its id and values. Rows without a member id are kept
+    unchanged. The window is partitioned by member and holds one member's
+    versions.
+    """
+    keyed = dim.filter(F.col("user_id").isNotNull())
+    last_of_day = keyed.groupBy("user_id", "effective_date").agg(F.max("id").alias("id"))
+    kept = keyed.join(last_of_day, ["user_id", "effective_date", "id"], "left_semi")
+    w = Window.partitionBy("user_id").orderBy("effective_date", "id")
+    nxt = F.lead("effective_date").over(w)
+    rebuilt = kept.select(
+        *[c for c in DIM_COLUMNS if c not in ("is_current", "expiration_date")],
+        nxt.alias("_next"),
+    ).select(
+        *[c for c in DIM_COLUMNS if c not in ("is_current", "expiration_date")],
+        F.col("_next").isNull().alias("is_current"),
+        F.coalesce(F.date_sub("_next", 1), date_lit(OPEN_DATE)).alias("expiration_date"),
+    ).select(*DIM_COLUMNS)
+    return rebuilt.unionByName(dim.filter(F.col("user_id").isNull()))
+
+
+def repoint_facts(fct: DataFrame, repaired: DataFrame, dim: DataFrame) -> DataFrame:
+    """Attach each fact to the repaired version of its member valid on the
+    login day; facts whose id matches no version are kept as they are."""
+    owners = dim.select("id", "user_id")
+    versions = repaired.filter(F.col("user_id").isNotNull()).select(
+        F.col("id").alias("new_id"), "user_id", "effective_date", "expiration_date"
+    )
+    known = fct.join(owners, "id")
+    moved = known.join(versions, "user_id").filter(
+        F.col("login_date").between(F.col("effective_date"), F.col("expiration_date"))
+    ).select(F.col("new_id").alias("id"), "login_date")
+    unknown = fct.join(owners, "id", "left_anti")
+    return moved.unionByName(unknown).distinct()

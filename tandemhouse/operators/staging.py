@@ -42,7 +42,8 @@ def latest_exports(feed: DataFrame) -> DataFrame:
     is filtered without a shuffle.
     """
     latest = feed.groupBy("feed_date").agg(F.max("exported_at").alias("exported_at"))
-    return feed.join(F.broadcast(latest), ["feed_date", "exported_at"], "left_semi")
+    kept = feed.join(F.broadcast(latest), ["feed_date", "exported_at"], "left_semi")
+    return kept.select(*feed.columns)
 
 
 def type_profiles(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

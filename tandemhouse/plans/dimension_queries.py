@@ -73,3 +73,14 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.dim_integrity_report(t.dimension(spark, root))
+
+
+def repair_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension with duplicate current versions, overlapping intervals
+    and inverted intervals repaired (see ``scd2.repair_history``)."""
+    return scd2.repair_history(t.dimension(spark, root))
+
+
+def repaired_facts(spark: SparkSession, root: str) -> DataFrame:
+    dim = t.dimension(spark, root)
+    return scd2.repoint_facts(t.facts(spark, root), scd2.repair_history(dim), dim)
