@@ -99,10 +99,14 @@ def max_id(dim: DataFrame) -> int:
 
 
 def append_versions(
-    changed: DataFrame, load_date: str | dt.date, start_after: int
+    changed: DataFrame,
+    load_date: str | dt.date,
+    start_after: int,
+    num_ranges: int | None = None,
 ) -> DataFrame:
     """New current versions for the change rows of D, with ids
-    ``start_after`` + rank of ``user_id``."""
+    ``start_after`` + rank of ``user_id``. ``num_ranges`` sets how many key
+    ranges rank in parallel (one needs no sampling pass)."""
     d = as_date(load_date)
     rows = changed.select(
         "user_id",
@@ -113,7 +117,7 @@ def append_versions(
         date_lit(d).alias("effective_date"),
         date_lit(OPEN_DATE).alias("expiration_date"),
     )
-    return dense_keys(rows, ["user_id"], start_after).select(*DIM_COLUMNS)
+    return dense_keys(rows, ["user_id"], start_after, num_ranges=num_ranges).select(*DIM_COLUMNS)
 
 
 def scd2_apply(

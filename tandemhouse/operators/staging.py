@@ -141,6 +141,32 @@ def normalize_profiles(deduped: DataFrame, load_date: str | dt.date) -> DataFram
     return deduped.select(*cols).select(*CHANGE_COLUMNS)
 
 
+def all_days_changeset_input(profiles: DataFrame) -> DataFrame:
+    """Deduplicated, normalised profiles of every load day at once: for each
+    export, its rows whose login is the day before the export's date. The
+    change date is that load day."""
+    rows = profiles.filter(
+        F.col("user_id").isNotNull() & (F.col("last_login") == F.date_sub("feed_date", 1))
+    )
+    deduped = dedupe_rows(rows, keys=["last_login", "user_id"])
+    cols = [F.col("user_id")]
+    cols += [F.coalesce(F.col(c), F.lit("")).alias(c) for c in TRACKED]
+    cols += [F.col("description"), F.col("image_url")]
+    cols += [F.lit(True).alias("is_changed"), F.col("last_login").alias("changed_date")]
+    return deduped.select(*cols)
+
+
+def all_days_volume(profiles: DataFrame) -> DataFrame:
+    """Staged rows and distinct members of every load day at once."""
+    rows = profiles.filter(
+        F.col("user_id").isNotNull() & (F.col("last_login") == F.date_sub("feed_date", 1))
+    )
+    return rows.groupBy(F.col("last_login").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count_distinct("user_id").alias("distinct_users"),
+    )
+
+
 def day_changeset_input(profiles: DataFrame, load_date: str | dt.date) -> DataFrame:
     """Deduplicated and normalised profiles of load day D."""
     return normalize_profiles(dedupe_day_rows(profiles, load_date), load_date)

@@ -113,12 +113,8 @@ def history_with_page_days(spark: SparkSession, root: str, location: str | None
     lost_days = crawl.join(exported, "feed_date", "left_anti")
     page_rows = staging.type_profiles(lost_days).select(*t.PROFILE_COLUMNS)
     profiles = staging.parse_profiles(feed).unionByName(page_rows)
-    path = f"{wh.location}/staging/profiles"
+    work = f"{wh.location}/work-{wh.begin()}"
+    path = f"{work}/staging/profiles"
     profiles.write.mode("errorifexists").partitionBy("feed_date").parquet(path)
-    staged = spark.read.parquet(path)
-    done = wh.last_load_date()
-    for d in loads.loadable_days(staged):
-        if done is None or d > done:
-            loads.load_day(wh, staged, d, gate=False, refuse_past=False)
+    loads.apply_days(wh, spark.read.parquet(path), work)
     return wh.dimension()
-

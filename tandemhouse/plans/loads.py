@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,21 +78,68 @@ def last_fact_day(wh: Warehouse) -> dt.date | None:
 
 # ------------------------------------------------------------------ one day
 
+# Change sets up to this many rows are ranked for their keys in one task,
+# which needs no sampling pass; larger ones are ranked in parallel ranges.
+ROWS_PER_KEY_RANGE = 1_000_000
+
+
+@dataclass
+class DayInput:
+    """What one load day needs: its normalised profiles (one row per member),
+    its staged logins and, when already known, its volume."""
+
+    load_date: dt.date
+    changes_in: DataFrame
+    logins: DataFrame
+    staged_rows: int | None = None
+    distinct_users: int | None = None
+
+    @classmethod
+    def from_profiles(cls, profiles: DataFrame, load_date) -> "DayInput":
+        d = as_date(load_date)
+        return cls(d, staging.day_changeset_input(profiles, d), staging.stage_logins(profiles, d))
+
+
+class StagedDays:
+    """Inputs of many load days prepared in one pass: every day's normalised
+    profiles written as one table partitioned by load day, and every day's
+    volume counted in one job (one row per day reaches the driver)."""
+
+    def __init__(self, spark: SparkSession, profiles: DataFrame, location: str):
+        self.profiles = profiles
+        path = f"{location}/day_changes"
+        staging.all_days_changeset_input(profiles).withColumn(
+            "load_date", F.col("changed_date")
+        ).write.mode("errorifexists").partitionBy("load_date").parquet(path)
+        self.changes = spark.read.parquet(path)
+        self.volumes = {
+            r["load_date"]: (int(r["staged_rows"]), int(r["distinct_users"]))
+            for r in staging.all_days_volume(profiles).collect()
+        }
+
+    def get(self, load_date) -> DayInput:
+        d = as_date(load_date)
+        changes_in = self.changes.filter(F.col("load_date") == date_lit(d)).select(*t.CHANGE_COLUMNS)
+        rows, users = self.volumes.get(d, (0, 0))
+        return DayInput(d, changes_in, staging.stage_logins(self.profiles, d), rows, users)
+
 
 def load_day(
     wh: Warehouse,
-    profiles: DataFrame,
+    profiles: DataFrame | None,
     load_date: str | dt.date,
     gate: bool = True,
     rewind: bool = False,
     refuse_past: bool = True,
     source: str | None = None,
+    days: StagedDays | None = None,
 ) -> LoadReport:
     """Load one day into the warehouse as one commit.
 
     Refuses a day before the latest login day of the fact unless ``rewind``
     is set, in which case the warehouse is first rewound to before that day.
-    A failed gate leaves both tables unchanged.
+    A failed gate leaves both tables unchanged. ``days`` supplies inputs
+    prepared for many days at once; otherwise they come from ``profiles``.
     """
     d = as_date(load_date)
     if refuse_past:
@@ -100,10 +148,11 @@ def load_day(
             if not rewind:
                 return LoadReport(d, "refused")
             rewind_to(wh, d)
-    logins = staging.stage_logins(profiles, d)
-    volume = quality.batch_volume(logins, d).first()
-    report = LoadReport(d, "loaded", staged_rows=volume["staged_rows"],
-                        observed=volume["distinct_users"])
+    inp = days.get(d) if days is not None else DayInput.from_profiles(profiles, d)
+    if inp.staged_rows is None:
+        volume = quality.batch_volume(inp.logins, d).first()
+        inp.staged_rows, inp.distinct_users = volume["staged_rows"], volume["distinct_users"]
+    report = LoadReport(d, "loaded", staged_rows=inp.staged_rows, observed=inp.distinct_users)
     if gate:
         verdict = quality.gate_verdict(report.observed, wh.day_counts(), d)
         report.gate_status = verdict["status"]
@@ -111,28 +160,39 @@ def load_day(
         if not verdict["passed"]:
             report.status = "blocked"
             return report
+
+    commit_id = wh.begin()
+    current = wh.dimension()
+    start = scd2.reopen_versions(current, d)
+    # The change set feeds both the expiry and the new versions: persist it
+    # so it is computed once (a lost block is recomputed from its inputs).
+    changed = scd2.detect_changes(inp.changes_in, start, d).persist(StorageLevel.MEMORY_AND_DISK)
+    n_changed = changed.count()
     # With no version effective on or after D, rollback removes nothing and
-    # the logged maximum id is the start of the new keys.
+    # the logged maximum id is where the new keys start.
     known = wh.max_effective()
-    start_after = wh.max_id() if known is None or known < d else None
-    commit_id = wh.begin()
-    merged = scd2.scd2_apply(
-        wh.dimension(), staging.day_changeset_input(profiles, d), d, start_after
+    forward = known is None or known < d
+    first_id = wh.max_id() if forward else scd2.max_id(start)
+    ranges = max(1, -(-n_changed // ROWS_PER_KEY_RANGE))
+    merged = scd2.expire_versions(start, changed, d).unionByName(
+        scd2.append_versions(changed, d, first_id, num_ranges=ranges)
     )
-    dim = wh.write_dimension(commit_id, merged)
-    stats = dim.agg(
-        F.max("id").alias("max_id"),
-        F.max("effective_date").alias("max_effective"),
-        F.count(F.when(F.col("effective_date") == date_lit(d), F.lit(1))).alias("new"),
-    ).first()
-    written = wh.write_fact(commit_id, facts.lookup_surrogate_keys(logins, dim).distinct())
-    report.new_versions = report.changes = int(stats["new"])
+    dim = wh.write_dimension(commit_id, merged, num_files=current.rdd.getNumPartitions())
+    if forward:
+        max_id = first_id + n_changed
+        max_effective = d if n_changed else known
+    else:
+        stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
+        max_id, max_effective = int(stats["m"] or 0), stats["e"]
+    changed.unpersist()
+    written = wh.write_fact(commit_id, facts.lookup_surrogate_keys(inp.logins, dim).distinct())
+    report.new_versions = report.changes = n_changed
     report.fact_rows = written.count()
     wh.finish(
         commit_id,
         Commit(
             action="load", load_date=d, fact_days={d: report.fact_rows},
-            max_id=int(stats["max_id"] or 0), max_effective=stats["max_effective"],
+            max_id=max_id, max_effective=max_effective,
             staged_rows=report.staged_rows, changes=report.changes,
             new_versions=report.new_versions, gate_status=report.gate_status,
             source=source,
@@ -164,15 +224,31 @@ def backfill(
     """Apply every loadable feed day in order, gate off. Resumes after the
     last committed day when ``location`` already holds a run."""
     wh = open_run(spark, root, location, "backfill")
-    profiles = stage_feed(spark, t.feed(spark, root), f"{wh.location}/{wh.begin()}")
+    work = f"{wh.location}/work-{wh.begin()}"
+    profiles = stage_feed(spark, t.feed(spark, root), work)
+    apply_days(wh, profiles, work, from_day=from_day)
+    return wh
+
+
+def apply_days(
+    wh: Warehouse,
+    profiles: DataFrame,
+    work: str,
+    from_day: str | dt.date | None = None,
+    gate: bool = False,
+) -> list[LoadReport]:
+    """Load, in order, every day of ``profiles`` not yet loaded (and not
+    before ``from_day``)."""
+    days = StagedDays(wh.spark, profiles, work)
     done = wh.last_load_date()
+    reports = []
     for d in loadable_days(profiles):
         if from_day is not None and d < as_date(from_day):
             continue
         if done is not None and d <= done:
             continue
-        load_day(wh, profiles, d, gate=False, refuse_past=False)
-    return wh
+        reports.append(load_day(wh, profiles, d, gate=gate, refuse_past=False, days=days))
+    return reports
 
 
 # ------------------------------------------------------------------ jobs
@@ -229,10 +305,9 @@ def replay_from_day(spark: SparkSession, root: str, load_date=REPLAY_FROM_DAY,
     """Backfill, rewind to before D, then reload every later feed day."""
     wh = backfill(spark, root, location)
     rewind_to(wh, load_date)
-    profiles = stage_feed(spark, t.feed(spark, root), f"{wh.location}/{wh.begin()}")
-    for d in loadable_days(profiles):
-        if d >= as_date(load_date):
-            load_day(wh, profiles, d, gate=False, refuse_past=False)
+    work = f"{wh.location}/work-{wh.begin()}"
+    profiles = stage_feed(spark, t.feed(spark, root), work)
+    apply_days(wh, profiles, work, from_day=load_date)
     return wh.dimension()
 
 
@@ -251,8 +326,13 @@ def scheduled_runs(runs: DataFrame) -> list[dt.date]:
 
 def run_schedule(spark: SparkSession, root: str, location: str | None = None):
     wh = open_run(spark, root, location, "scheduled")
-    profiles = stage_feed(spark, t.feed(spark, root), f"{wh.location}/{wh.begin()}")
-    reports = [load_day(wh, profiles, d, gate=True) for d in scheduled_runs(t.runs(spark, root))]
+    work = f"{wh.location}/work-{wh.begin()}"
+    profiles = stage_feed(spark, t.feed(spark, root), work)
+    days = StagedDays(spark, profiles, work)
+    reports = [
+        load_day(wh, profiles, d, gate=True, days=days)
+        for d in scheduled_runs(t.runs(spark, root))
+    ]
     return wh, reports
 
 
