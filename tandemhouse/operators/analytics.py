@@ -36,16 +36,26 @@ def member_profiles(dim: DataFrame, as_of: str | dt.date | None = None) -> DataF
     return latest_version_per_member(rows, ["country", *TRACKED[2:], "name"])
 
 
+def logins_per_version(fct: DataFrame, until: str | dt.date | None = None) -> DataFrame:
+    """Fact rows and latest login day per version id. The fact is the largest
+    table; rolling it up per id first (partially, before the shuffle) means
+    only one row per version reaches the join with the dimension."""
+    facts = fct if until is None else fct.filter(F.col("login_date") <= date_lit(until))
+    return facts.groupBy("id").agg(
+        F.count(F.lit(1)).alias("logins"), F.max("login_date").alias("last_login")
+    )
+
+
 def member_last_login(
     fct: DataFrame, dim: DataFrame, until: str | dt.date | None = None
 ) -> DataFrame:
     """Greatest login day per member over the facts of any of its versions."""
-    facts = fct if until is None else fct.filter(F.col("login_date") <= date_lit(until))
     owners = dim.filter(F.col("user_id").isNotNull()).select("id", "user_id")
     return (
-        facts.join(owners, "id")
+        logins_per_version(fct, until)
+        .join(owners, "id")
         .groupBy("user_id")
-        .agg(F.max("login_date").alias("last_login"))
+        .agg(F.max("last_login").alias("last_login"))
     )
 
 
@@ -132,9 +142,10 @@ def member_summary(dim: DataFrame, fct: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_current"), F.col("id"))).alias("current_id"),
     )
     logins = (
-        fct.join(versions.select("id", "user_id"), "id")
+        logins_per_version(fct)
+        .join(versions.select("id", "user_id"), "id")
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("logins"), F.max("login_date").alias("last_login"))
+        .agg(F.sum("logins").alias("logins"), F.max("last_login").alias("last_login"))
     )
     return per_member.join(logins, "user_id", "left").select(
         "user_id",
