@@ -146,8 +146,12 @@ def search_urls(options: DataFrame, pages: DataFrame, rows_per_page: int = 250)
 
 
 def _query_value(key: str):
-    raw = F.try_parse_url(F.col("url"), F.lit("QUERY"), F.lit(key))
-    return F.nullif(F.try_url_decode(raw), F.lit(""))
+    """First non-blank, URL-decoded value of a query parameter (the way
+    ``parse_qs`` reads a query: blank values are ignored)."""
+    query = F.try_parse_url(F.col("url"), F.lit("QUERY"))
+    raw = F.regexp_extract_all(query, F.lit(f"(?:^|&){key}=([^&]*)"), F.lit(1))
+    values = F.filter(F.transform(raw, lambda v: F.try_url_decode(v)), lambda v: v != F.lit(""))
+    return F.try_element_at(values, F.lit(1))
 
 
 def annotate_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tandemhouse.operators import analytics, facts, quality, staging
+from tandemhouse.plans import loads
 from tandemhouse.plans.defaults import FIRST_LOAD_DAY
 from tandemhouse.sources import tables as t
 
@@ -37,9 +38,14 @@ def insert_missing(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY) ->
     return facts.insert_missing(t.facts(spark, root), batch)
 
 
-def replace_fact_day(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY) -> DataFrame:
-    batch = lookup_surrogate_keys(spark, root, load_date)
-    return facts.replace_fact_day(t.facts(spark, root), batch, load_date)
+def replace_fact_day(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY,
+                     location: str | None = None) -> DataFrame:
+    """Replace the stored login day D with that day's rows keyed to the
+    current versions, and return the whole fact."""
+    wh = loads.open_run(spark, root, location, "fact-day")
+    batch = facts.lookup_surrogate_keys(_day_logins(spark, root, load_date), wh.dimension())
+    loads.replace_fact_slice(wh, batch, load_date)
+    return wh.facts()
 
 
 def volume_bounds(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY) -> DataFrame:

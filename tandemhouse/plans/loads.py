@@ -39,6 +39,7 @@ class LoadReport:
     changes: int | None = None
     new_versions: int | None = None
     fact_rows: int | None = None
+    rejected_rows: int | None = None
 
 
 # ------------------------------------------------------------------ staging
@@ -133,6 +134,7 @@ def load_day(
     refuse_past: bool = True,
     source: str | None = None,
     days: StagedDays | None = None,
+    rejects: DataFrame | None = None,
 ) -> LoadReport:
     """Load one day into the warehouse as one commit.
 
@@ -140,6 +142,8 @@ def load_day(
     is set, in which case the warehouse is first rewound to before that day.
     A failed gate leaves both tables unchanged. ``days`` supplies inputs
     prepared for many days at once; otherwise they come from ``profiles``.
+    ``rejects`` are the export's rows that cannot be loaded; they are kept
+    in quarantine beside the commit and counted in its report.
     """
     d = as_date(load_date)
     if refuse_past:
@@ -162,6 +166,8 @@ def load_day(
             return report
 
     commit_id = wh.begin()
+    if rejects is not None:
+        report.rejected_rows = wh.write_quarantine(commit_id, rejects)
     current = wh.dimension()
     start = scd2.reopen_versions(current, d)
     # The change set feeds both the expiry and the new versions: persist it
@@ -195,7 +201,7 @@ def load_day(
             max_id=max_id, max_effective=max_effective,
             staged_rows=report.staged_rows, changes=report.changes,
             new_versions=report.new_versions, gate_status=report.gate_status,
-            source=source,
+            source=source, rejected_rows=report.rejected_rows,
         ),
     )
     return report
@@ -269,8 +275,7 @@ def daily_load(
     ``raise_on_block`` is set.
     """
     wh = open_run(spark, root, location, "daily-load")
-    profiles = staging.parse_profiles(t.feed(spark, root))
-    report = load_day(wh, profiles, load_date, gate=True, rewind=rewind)
+    report = run_daily(spark, wh, root, load_date, rewind=rewind)
     if report.status == "blocked" and raise_on_block:
         raise quality.VolumeGateError(report.load_date, report.observed, report.lower, report.upper)
     return wh.dimension()
@@ -280,11 +285,37 @@ def daily_fact_load(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY,
                     location: str | None = None) -> DataFrame:
     """The login fact as the daily job leaves it."""
     wh = open_run(spark, root, location, "daily-load")
-    profiles = staging.parse_profiles(t.feed(spark, root))
-    load_day(wh, profiles, load_date, gate=True)
+    run_daily(spark, wh, root, load_date)
     return wh.facts()
 
 
+def run_daily(spark: SparkSession, wh: Warehouse, root: str, load_date, rewind: bool = False) -> LoadReport:
+    """The daily job on the export of D + 1: quarantine, gate, merge, facts."""
+    feed = t.feed(spark, root)
+    export_date = staging.feed_date_of(load_date)
+    rejects = staging.reject_bad_rows(feed).filter(F.col("feed_date") == date_lit(export_date))
+    return load_day(
+        wh, staging.parse_profiles(feed), load_date, gate=True, rewind=rewind, rejects=rejects
+    )
+
+
+def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> str:
+    """Replace login day D of the stored fact with the distinct rows of D
+    (an empty batch leaves the day empty), as one commit that carries the
+    dimension forward."""
+    d = as_date(load_date)
+    commit_id = wh.begin()
+    day = rows.filter(F.col("login_date") == date_lit(d)).select("id", "login_date").distinct()
+    written = wh.write_fact(commit_id, day)
+    head = wh.head()
+    return wh.finish(
+        commit_id,
+        Commit(action="fact", load_date=d, fact_days={d: written.count()},
+               max_id=int(head["max_id"] or 0), max_effective=head["max_effective"]),
+        dimension_path=head["dimension_path"],
+    )
+
+
 def backfill_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     return backfill(spark, root, location).dimension()
 

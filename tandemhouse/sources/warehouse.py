@@ -52,6 +52,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("new_versions", T.LongType()),
         T.StructField("gate_status", T.StringType()),
         T.StructField("source", T.StringType()),
+        T.StructField("rejected_rows", T.LongType()),
     ]
 )
 
@@ -74,6 +75,7 @@ class Commit:
     new_versions: int | None = None
     gate_status: str | None = None
     source: str | None = None  # what the commit loaded, e.g. one export
+    rejected_rows: int | None = None  # feed rows quarantined by the load
 
 
 @dataclass
@@ -222,6 +224,12 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(DIM_SCHEMA).parquet(path).select(*DIM_COLUMNS)
 
+    def write_quarantine(self, commit_id: str, rows: DataFrame) -> int:
+        """Keep a commit's rejected feed rows beside it; returns their count."""
+        path = f"{self.location}/quarantine/commit={commit_id}"
+        rows.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path).count()
+
     def write_fact(self, commit_id: str, rows: DataFrame) -> DataFrame:
         """Write fact slices of the commit, partitioned by login day, and
         return them read back."""
@@ -252,6 +260,7 @@ class Warehouse:
             dict(commit.fact_days), commit.clear_from, int(commit.max_id),
             commit.max_effective, commit.staged_rows, commit.changes,
             commit.new_versions, commit.gate_status, commit.source,
+            commit.rejected_rows,
         )
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"

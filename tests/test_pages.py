@@ -170,3 +170,15 @@ def test_pages_until_cutoff_keeps_first_crossing_page(spark):
     kept = {(r.page_no, r.crosses) for r in pg.pages_until_cutoff(fetched, profiles, annotated).collect()}
     assert kept == {(1, False), (2, True)}
     assert all(r.crawl_date == d("2022-07-06") for r in pg.pages_until_cutoff(fetched, profiles, annotated).collect())
+
+
+@pytest.mark.parametrize(
+    "query, page_no, n_rows",
+    [("selCountry=11&Cnt=&Cnt=3", 3, None), ("selCountry=11&Cnt=2&Cnt=5", 2, None),
+     ("selCountry=11&nRows=%3240", 1, 240), ("selCountry=11&Cnt=x", None, None)],
+)
+def test_query_values_read_like_parse_qs(spark, query, page_no, n_rows):
+    fetched = frame(spark, (f"https://example.org/search.asp?{query}", page(ROW)))
+    lookup = spark.createDataFrame([(11, "France")], "country_id int, country string")
+    [a] = pg.annotate_pages(fetched, lookup).collect()
+    assert (a.country, a.page_no, a.n_rows) == ("France", page_no, n_rows)
