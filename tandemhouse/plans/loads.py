@@ -191,7 +191,7 @@ def load_day(
         stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
         max_id, max_effective = int(stats["m"] or 0), stats["e"]
     changed.unpersist()
-    written = wh.write_fact(commit_id, facts.lookup_surrogate_keys(inp.logins, dim).distinct())
+    written = wh.write_fact(commit_id, facts.fact_rows(inp.logins, dim))
     report.new_versions = report.changes = n_changed
     report.fact_rows = written.count()
     wh.finish(
