@@ -39,6 +39,17 @@ def complete_pages(pages: DataFrame) -> DataFrame:
     return ok_pages(pages).filter(F.col("html").contains("</html>"))
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Parsing HTML is CPU-bound Python. When the scan gives fewer
+    partitions than the cluster has cores (a few large files), deal the
+    pages round-robin over the cores; a large archive already scans into
+    many partitions and is left as it is, so no shuffle is added there."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _elem(arr: str, i: int):
     return F.try_element_at(F.col(arr), F.lit(i))
 
@@ -55,7 +66,7 @@ def extract_profiles(pages: DataFrame) -> DataFrame:
     required field is missing (in that order of precedence); absent
     fields are NULL.
     """
-    raw = complete_pages(pages).select("page_id", "html").mapInArrow(
+    raw = spread_for_parsing(complete_pages(pages).select("page_id", "html")).mapInArrow(
         html_scan.scan_rows, html_scan.ROWS_SCHEMA
     )
     rows = raw.select("page_id", F.explode("rows").alias("r")).select("page_id", "r.*")
@@ -89,7 +100,7 @@ def extract_profiles(pages: DataFrame) -> DataFrame:
 def select_options(pages: DataFrame) -> DataFrame:
     """Country and sort choices of search form pages; for a label repeated
     in one select, the last option wins."""
-    raw = ok_pages(pages).select("page_id", "html").mapInArrow(
+    raw = spread_for_parsing(ok_pages(pages).select("page_id", "html")).mapInArrow(
         html_scan.scan_options, html_scan.OPTIONS_SCHEMA
     )
     opts = raw.select("page_id", F.explode("options").alias("o")).select("page_id", "o.*")
@@ -177,7 +188,7 @@ def annotate_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
 def next_links(pages: DataFrame) -> DataFrame:
     """The pagination link a crawler would follow from each page."""
     return (
-        ok_pages(pages).select("page_id", "url", "html")
+        spread_for_parsing(ok_pages(pages).select("page_id", "url", "html"))
         .mapInArrow(html_scan.scan_links, html_scan.LINKS_SCHEMA)
         .filter(F.col("next_url").isNotNull())
     )
