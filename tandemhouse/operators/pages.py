@@ -44,6 +44,8 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     partitions than the cluster has cores (a few large files), deal the
     pages round-robin over the cores; a large archive already scans into
     many partitions and is left as it is, so no shuffle is added there."""
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
