@@ -45,11 +45,20 @@ def volume_bounds(
     load_date: str | dt.date,
     low: Decimal = LOW,
     high: Decimal = HIGH,
+    strict: bool = False,
 ) -> DataFrame:
-    """One row: the latest fact day before D, its row count and the bounds."""
+    """One row: the latest fact day before D, its row count and the bounds.
+
+    With ``strict`` the baseline is always the day before D, counted as 0
+    when it has no facts, so an empty day gives bounds of 0 to 0 and blocks
+    every later non-empty load (the stricter rule of the original loader).
+    """
     d = date_lit(load_date)
+    before = F.col("login_date") < d
+    if strict:
+        before = F.col("login_date") == F.date_sub(d, 1)
     per_day = (
-        fct.filter(F.col("login_date") < d)
+        fct.filter(before)
         .groupBy("login_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -58,9 +67,10 @@ def volume_bounds(
         F.max_by("n", "login_date").alias("baseline"),
     )
     lower, upper = scaled_bounds(F.coalesce(F.col("baseline"), F.lit(0)), low, high)
+    base_date = F.date_sub(d, 1) if strict else F.col("baseline_date")
     return last.select(
         d.alias("load_date"),
-        F.col("baseline_date"),
+        base_date.alias("baseline_date"),
         F.coalesce(F.col("baseline"), F.lit(0)).cast("bigint").alias("baseline"),
         lower.alias("lower"),
         upper.alias("upper"),
@@ -76,16 +86,17 @@ def gate_status(observed: F.Column, baseline_date: F.Column, lower, upper) -> F.
     )
 
 
-def check_volume(volume: DataFrame, bounds: DataFrame) -> DataFrame:
+def check_volume(volume: DataFrame, bounds: DataFrame, distinct: bool = True) -> DataFrame:
     """Combine the observed volume and the bounds (both one row keyed by
-    ``load_date``) into the gate's verdict."""
+    ``load_date``) into the gate's verdict. The observed side is the number
+    of distinct members, or with ``distinct=False`` the staged rows,
+    repeats included."""
     row = volume.join(bounds, "load_date")
-    status = gate_status(
-        F.col("distinct_users"), F.col("baseline_date"), F.col("lower"), F.col("upper")
-    )
+    observed = F.col("distinct_users") if distinct else F.col("staged_rows")
+    status = gate_status(observed, F.col("baseline_date"), F.col("lower"), F.col("upper"))
     return row.select(
         "load_date",
-        F.col("distinct_users").alias("observed"),
+        observed.alias("observed"),
         "baseline_date",
         "baseline",
         "lower",
@@ -101,15 +112,18 @@ def gate_verdict(
     load_date: dt.date,
     low: Decimal = LOW,
     high: Decimal = HIGH,
+    strict: bool = False,
 ) -> dict:
     """The gate for one load from known per-day fact counts (a small dict
-    kept by the warehouse), with the same rules as ``check_volume``."""
-    earlier = {d: n for d, n in day_counts.items() if n > 0 and d < load_date}
-    if not earlier:
-        base_date, base = None, 0
+    kept by the warehouse), with the same rules as ``check_volume``;
+    ``strict`` compares with the day before D only, as ``volume_bounds``."""
+    if strict:
+        base_date = load_date - dt.timedelta(days=1)
+        base = day_counts.get(base_date, 0)
     else:
-        base_date = max(earlier)
-        base = earlier[base_date]
+        earlier = {d: n for d, n in day_counts.items() if n > 0 and d < load_date}
+        base_date = max(earlier) if earlier else None
+        base = earlier[base_date] if earlier else 0
     lower, upper = Decimal(base) * low, Decimal(base) * high
     if base_date is None:
         status = "no_baseline"

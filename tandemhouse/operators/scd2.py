@@ -36,12 +36,25 @@ def detect_changes(
     dim: DataFrame,
     load_date: str | dt.date,
     tracked: list[str] | None = None,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Profiles of day D that are new or differ, in a tracked column, from
     every version of the member valid on D - 1 (a NOT EXISTS as an anti
-    join). Comparing as of D - 1 hides an earlier run of the same day."""
+    join). Comparing as of D - 1 hides an earlier run of the same day.
+
+    Missing tracked values arrive as '' and match a stored ''. With
+    ``null_safe=False`` a missing value never matches, as when the raw NULL
+    is compared: such a member opens a new version on every load day."""
     tracked = tracked or TRACKED
     valid = dim_as_of(dim, days_before(load_date, 1)).select("user_id", *tracked)
+    if not null_safe:
+        valid = valid.filter(F.greatest(*[F.col(c) == F.lit("") for c in tracked]) == F.lit(False))
+        changes_in = changes_in.withColumn(
+            "_blank", F.greatest(*[F.col(c) == F.lit("") for c in tracked])
+        )
+        blank = changes_in.filter(F.col("_blank")).drop("_blank")
+        rest = changes_in.filter(~F.col("_blank")).drop("_blank")
+        return rest.join(valid, ["user_id", *tracked], "left_anti").unionByName(blank)
     return changes_in.join(valid, ["user_id", *tracked], "left_anti")
 
 

@@ -135,6 +135,8 @@ def load_day(
     source: str | None = None,
     days: StagedDays | None = None,
     rejects: DataFrame | None = None,
+    strict_gate: bool = False,
+    count_rows: bool = False,
 ) -> LoadReport:
     """Load one day into the warehouse as one commit.
 
@@ -144,6 +146,8 @@ def load_day(
     prepared for many days at once; otherwise they come from ``profiles``.
     ``rejects`` are the export's rows that cannot be loaded; they are kept
     in quarantine beside the commit and counted in its report.
+    ``strict_gate`` compares with the day before D only, and ``count_rows``
+    observes staged rows instead of distinct members (the original rules).
     """
     d = as_date(load_date)
     if refuse_past:
@@ -158,7 +162,9 @@ def load_day(
         inp.staged_rows, inp.distinct_users = volume["staged_rows"], volume["distinct_users"]
     report = LoadReport(d, "loaded", staged_rows=inp.staged_rows, observed=inp.distinct_users)
     if gate:
-        verdict = quality.gate_verdict(report.observed, wh.day_counts(), d)
+        if count_rows:
+            report.observed = inp.staged_rows
+        verdict = quality.gate_verdict(report.observed, wh.day_counts(), d, strict=strict_gate)
         report.gate_status = verdict["status"]
         report.lower, report.upper = verdict["lower"], verdict["upper"]
         if not verdict["passed"]:

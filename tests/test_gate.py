@@ -67,3 +67,22 @@ def test_distinct_members_not_rows_are_observed(spark):
     assert (vol["staged_rows"], vol["distinct_users"]) == (120, 100)
     row = quality.check_volume(quality.batch_volume(logins, D), quality.volume_bounds(facts, D)).first()
     assert row["status"] == "pass"
+
+
+def test_strict_rule_uses_the_day_before_only():
+    # Facts on an earlier day but none on the day before D: strict bounds are 0..0.
+    v = quality.gate_verdict(5, {d("2024-02-27"): 100}, D, strict=True)
+    assert (v["baseline"], v["status"]) == (0, "fail")
+    v = quality.gate_verdict(0, {}, D, strict=True)
+    assert v["status"] == "pass"
+
+
+def test_raw_row_count_option(spark):
+    facts = spark.createDataFrame([(i, P) for i in range(100)], FACT_SCHEMA)
+    logins = spark.createDataFrame([(i % 100, D) for i in range(120)], "user_id bigint, last_login date")
+    row = quality.check_volume(
+        quality.batch_volume(logins, D), quality.volume_bounds(facts, D), distinct=False
+    ).first()
+    assert (row["observed"], row["status"]) == (120, "fail")
+    strict = quality.volume_bounds(facts.filter("login_date < '2024-03-01'"), D, strict=True).first()
+    assert (strict["baseline_date"], strict["baseline"]) == (P, 0)

@@ -145,3 +145,17 @@ def test_repair_leaves_no_versioning_violation(spark, data_dir):
     assert dim_integrity_report(repaired).filter("kind <> 'null_user'").count() == 0
     kept_ids = {r.id for r in repaired.collect()}
     assert kept_ids <= {r.id for r in dim.collect()}
+
+
+def test_raw_null_comparison_reopens_every_day(spark):
+    from helpers import empty_dim
+
+    feed = profiles(spark, THREE_DAYS)
+    first = staging.day_changeset_input(feed, "2022-03-01")
+    state = scd2.scd2_apply(empty_dim(spark), first, "2022-03-01").cache()
+    second = staging.day_changeset_input(feed, "2022-03-02")
+    raw = {r.user_id for r in scd2.detect_changes(second, state, "2022-03-02", null_safe=False).collect()}
+    clean = {r.user_id for r in scd2.detect_changes(second, state, "2022-03-02").collect()}
+    # Member 3 has no practised language: a raw comparison never matches it.
+    assert raw == clean | {3}
+    assert 3 not in clean
