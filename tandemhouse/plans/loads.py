@@ -373,6 +373,26 @@ def run_schedule(spark: SparkSession, root: str, location: str | None = None):
     return wh, reports
 
 
+REPORT_SCHEMA = (
+    "run_order int, load_date date, status string, gate_status string, observed bigint, "
+    "lower decimal(22,1), upper decimal(22,1), staged_rows bigint, changes bigint, "
+    "new_versions bigint, fact_rows bigint, rejected_rows bigint"
+)
+
+
+def scheduled_load_report(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """One row per successful scheduler run, in start order: the load day,
+    whether it loaded, was blocked by the gate or refused, the gate's
+    numbers and the load's counts."""
+    _, reports = run_schedule(spark, root, location)
+    rows = [
+        (i, r.load_date, r.status, r.gate_status, r.observed, r.lower, r.upper, r.staged_rows,
+         r.changes, r.new_versions, r.fact_rows, r.rejected_rows)
+        for i, r in enumerate(reports, start=1)
+    ]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def scheduled_loads(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Run the daily job for each successful scheduler run, in start order;
     blocked or refused runs change nothing."""
