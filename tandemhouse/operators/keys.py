@@ -8,6 +8,12 @@ read off ``monotonically_increasing_id`` (whose upper bits are the partition
 index), the per-range counts (one small row per range) are turned into
 running offsets, and those offsets are broadcast back. The result equals the
 global rank for any partitioning, as long as the ordering key is unique.
+
+Range bounds come from sampling, and two evaluations of the same range
+partitioning may sample differently. With more than one range the ranged
+rows are therefore checkpointed once (to the session's reliable checkpoint
+folder) so the counts and the positions are read from the same rows; a
+single range needs no sampling.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tandemhouse.sources.workspace import checkpoint_root
+
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
@@ -29,16 +37,17 @@ def dense_keys(
     """Add ``out_col`` = ``start_after`` + the row's 1-based rank in ascending
     order of ``order_cols`` (which must identify a row)."""
     spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
-        df.repartitionByRange(max(1, n), *order_cols)
+        df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK)))
     )
-    # Both uses of ``ranged`` below read the same range exchange (Spark
-    # reuses it), so counts and positions see one partition assignment.
+    if n > 1:
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

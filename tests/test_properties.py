@@ -102,3 +102,13 @@ def test_backfill_matches_brute_force(spark, run_dir):
         want_dim, want_facts = brute_force_history(rows, days)
         assert got_dim == want_dim
         assert got_facts == want_facts
+
+
+def test_dense_keys_many_ranges_large_input(spark):
+    # Enough rows that range bounds come from a partial sample.
+    df = spark.range(400_000).selectExpr("id % 9973 AS a", "id AS b").repartition(16)
+    keyed = dense_keys(df, ["a", "b"], 7, num_ranges=12)
+    stats = keyed.selectExpr("min(id) AS lo", "max(id) AS hi", "count(DISTINCT id) AS n").first()
+    assert (stats.lo, stats.hi, stats.n) == (8, 400_007, 400_000)
+    want = df.withColumn("id", F.row_number().over(Window.orderBy("a", "b")) + 7)
+    assert keyed.exceptAll(want).count() == 0
