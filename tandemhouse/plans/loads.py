@@ -197,9 +197,8 @@ def load_day(
         stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
         max_id, max_effective = int(stats["m"] or 0), stats["e"]
     changed.unpersist()
-    written = wh.write_fact(commit_id, facts.fact_rows(inp.logins, dim))
+    report.fact_rows = wh.write_fact(commit_id, facts.fact_rows(inp.logins, dim))
     report.new_versions = report.changes = n_changed
-    report.fact_rows = written.count()
     wh.finish(
         commit_id,
         Commit(
@@ -316,7 +315,7 @@ def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> str:
     head = wh.head()
     return wh.finish(
         commit_id,
-        Commit(action="fact", load_date=d, fact_days={d: written.count()},
+        Commit(action="fact", load_date=d, fact_days={d: written},
                max_id=int(head["max_id"] or 0), max_effective=head["max_effective"]),
         dimension_path=head["dimension_path"],
     )

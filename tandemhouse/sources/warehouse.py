@@ -18,9 +18,8 @@ slice of each login day is the one written by the latest commit that
 replaced or cleared it. The log has one small row per load and is read on
 the driver, so the volume gate's baseline, the refusal of past days and
 the next surrogate key come from it without scanning either table. The
-fact is read in one scan and filtered to its current slices by a semi join
-on the partition columns. The first commit may *adopt* existing tables in
-place instead of copying them.
+fact is read from exactly the current slice folders the log names. The
+first commit may *adopt* existing tables in place instead of copying them.
 """
 
 from __future__ import annotations
@@ -56,9 +55,6 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-_SLICE_SCHEMA = T.StructType(
-    [T.StructField("commit", T.StringType()), T.StructField("login_date", T.DateType())]
-)
 _STORED_FACT = "id bigint, commit string, login_date date"
 
 
@@ -187,11 +183,13 @@ class Warehouse:
                 .select("id", "login_date")
             )
         if own:
-            stored = self.spark.read.schema(_STORED_FACT).parquet(self._fact_dir)
-            # One row per login day: bounded by the calendar, so broadcast.
-            keep = self.spark.createDataFrame(own, _SLICE_SCHEMA)
+            # Read exactly the current slice folders named by the log, so
+            # superseded slices are neither listed nor scanned.
+            paths = [f"{self._fact_dir}/commit={c}/login_date={d.isoformat()}" for c, d in own]
             parts.append(
-                stored.join(F.broadcast(keep), ["commit", "login_date"], "left_semi")
+                self.spark.read.schema(_STORED_FACT)
+                .option("basePath", self._fact_dir)
+                .parquet(*paths)
                 .select("id", "login_date")
             )
         if not parts:
@@ -230,9 +228,9 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
-    def write_fact(self, commit_id: str, rows: DataFrame) -> DataFrame:
+    def write_fact(self, commit_id: str, rows: DataFrame) -> int:
         """Write fact slices of the commit, partitioned by login day, and
-        return them read back."""
+        return the number of rows written (an empty batch writes no folder)."""
         (
             rows.select("id", "login_date")
             .withColumn("commit", F.lit(commit_id))
@@ -240,11 +238,17 @@ class Warehouse:
             .partitionBy("commit", "login_date")
             .parquet(self._fact_dir)
         )
-        return (
-            self.spark.read.schema(_STORED_FACT).parquet(self._fact_dir)
-            .filter(F.col("commit") == F.lit(commit_id))
-            .select("id", "login_date")
-        )
+        try:
+            return (
+                self.spark.read.schema(_STORED_FACT)
+                .option("basePath", self._fact_dir)
+                .parquet(f"{self._fact_dir}/commit={commit_id}")
+                .count()
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return 0
 
     def finish(
         self,
