@@ -46,17 +46,31 @@ _READ_OPTIONS = {
 
 
 def write_dated_csv(
-    rows: DataFrame, location: str, compression: str | None = None
+    rows: DataFrame,
+    location: str,
+    compression: str | None = None,
+    files_per_date: int = 1,
 ) -> None:
-    """Write one CSV file per ``feed_date`` under ``location/feed_date=<date>``.
+    """Write the CSV export of each ``feed_date`` under ``location/feed_date=<date>``.
 
-    Rows are shuffled by date so that each date lands in exactly one file;
-    a date being rewritten replaces only its own folder (dynamic partition
-    overwrite), and other dates are left as they are.
+    By default rows are shuffled by date so that each date lands in exactly
+    one file, which is what consumers of the daily export expect; a very
+    large export can instead be spread over ``files_per_date`` files, each
+    with its own header, written in parallel. A date being rewritten
+    replaces only its own folder (dynamic partition overwrite), and other
+    dates are left as they are.
     """
+    out = rows.select(*FEED_TEXT_COLUMNS, "feed_date")
+    if files_per_date > 1:
+        spread = F.pmod(F.xxhash64(*FEED_TEXT_COLUMNS), F.lit(files_per_date))
+        # An explicit partition count keeps adaptive execution from merging
+        # the spread back into one task per date.
+        parts = max(files_per_date, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        out = out.repartition(parts, "feed_date", spread)
+    else:
+        out = out.repartition("feed_date")
     writer = (
-        rows.select(*FEED_TEXT_COLUMNS, "feed_date")
-        .repartition("feed_date")
+        out
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_WRITE_OPTIONS)

@@ -122,3 +122,14 @@ def test_gzip_export_is_really_gzip(spark, run_dir):
     assert path.endswith(".csv.gz")
     with open(path, "rb") as fh:
         assert fh.read(2) == b"\x1f\x8b"
+
+
+def test_large_export_can_spread_over_files(spark, run_dir):
+    import datetime as dt
+
+    rows = [("c", "x", f"d{i}", "", "March 4, 2024", f"n{i}", "", "", str(i), d("2024-03-05"),
+             dt.datetime(2024, 3, 6)) for i in range(200)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    csv_feed.write_dated_csv(feed, run_dir, files_per_date=4)
+    files = csv_feed.exported_files(spark, run_dir).collect()
+    assert 1 < len(files) <= 4 and sum(f.records for f in files) == 200

@@ -39,3 +39,18 @@ def test_partner_lists_are_limited_before_the_shuffle(spark, data_dir):
 def test_feed_scan_reads_only_needed_columns(spark, data_dir):
     text = plan(feed_queries.batch_volume(spark, f"{data_dir}/sf0.01"))
     assert "description" not in text.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_fact_read_lists_only_current_slices(spark, data_dir, run_dir):
+    from tandemhouse.plans import loads
+
+    root = f"{data_dir}/sf0.001"
+    wh = loads.open_run(spark, root, run_dir, "test")
+    prof = loads.stage_feed(spark, t.feed(spark, root), f"{run_dir}/work")
+    day = loads.loadable_days(prof)[0]
+    for _ in range(3):  # reruns leave superseded slices behind
+        loads.load_day(wh, prof, day, gate=False, refuse_past=False)
+    facts = wh.facts()
+    text = plan(facts)
+    assert "InMemoryFileIndex(1 paths)" in text
+    assert facts.filter(f"login_date = '{day}'").count() == wh.day_counts()[day]
