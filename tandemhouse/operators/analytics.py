@@ -392,3 +392,23 @@ def orphan_facts(fct: DataFrame, dim: DataFrame) -> DataFrame:
         F.when(F.col("_v").isNotNull(), F.col("user_id")).alias("user_id"),
         reason.alias("reason"),
     ).filter(F.col("reason").isNotNull())
+
+
+def login_streaks(fct: DataFrame, dim: DataFrame) -> DataFrame:
+    """Runs of consecutive login days per member (gaps and islands).
+
+    Login days are taken per member over all its versions; within a run,
+    the day minus the day's rank is constant, which labels the run. The
+    window is partitioned by member and holds at most one row per day.
+    """
+    owners = dim.filter(F.col("user_id").isNotNull()).select("id", "user_id")
+    days = fct.join(owners, "id").select("user_id", "login_date").distinct()
+    w = Window.partitionBy("user_id").orderBy("login_date")
+    labelled = days.withColumn(
+        "_run", F.date_sub("login_date", F.row_number().over(w).cast("int"))
+    )
+    return labelled.groupBy("user_id", "_run").agg(
+        F.min("login_date").alias("streak_start"),
+        F.max("login_date").alias("streak_end"),
+        F.count(F.lit(1)).alias("days"),
+    ).drop("_run")

@@ -121,3 +121,8 @@ def reconcile_current_profiles(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(
         F.col("differing_columns").isNull() | (F.size("differing_columns") > 0)
     )
+
+
+def login_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive login days per member, to follow retention."""
+    return analytics.login_streaks(t.facts(spark, root), t.dimension(spark, root))
