@@ -26,6 +26,15 @@ from tandemhouse.sources.workspace import checkpoint_root
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
+# Up to this many rows are ranked in one task, which needs no sampling
+# pass; larger inputs are ranked in parallel ranges of about this size.
+ROWS_PER_KEY_RANGE = 1_000_000
+
+
+def ranges_for(rows: int) -> int:
+    """Number of key ranges for ranking ``rows`` rows."""
+    return max(1, -(-rows // ROWS_PER_KEY_RANGE))
+
 
 def dense_keys(
     df: DataFrame,

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import OPEN_DATE, as_date, date_lit, days_before
-from tandemhouse.operators.keys import dense_keys
+from tandemhouse.operators.keys import dense_keys, ranges_for
 from tandemhouse.sources.tables import DIM_COLUMNS, TRACKED
 
 
@@ -149,10 +150,10 @@ def scd2_apply(
     ``start_after`` to save a scan.
     """
     start = reopen_versions(dim, load_date)
-    changed = detect_changes(changes_in, start, load_date)
+    changed = detect_changes(changes_in, start, load_date).persist(StorageLevel.MEMORY_AND_DISK)
     expired = expire_versions(start, changed, load_date)
     first = max_id(start) if start_after is None else start_after
-    new = append_versions(changed, load_date, first)
+    new = append_versions(changed, load_date, first, num_ranges=ranges_for(changed.count()))
     return expired.unionByName(new)
 
 

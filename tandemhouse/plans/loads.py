@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import as_date, date_lit
 from tandemhouse.operators import facts, quality, scd2, staging
+from tandemhouse.operators.keys import ranges_for
 from tandemhouse.plans.defaults import FIRST_LOAD_DAY, MID_HISTORY_DAY, REPLAY_FROM_DAY
 from tandemhouse.plans.runs import with_batch_dates
 from tandemhouse.sources import tables as t
@@ -79,11 +80,6 @@ def last_fact_day(wh: Warehouse) -> dt.date | None:
 
 # ------------------------------------------------------------------ one day
 
-# Change sets up to this many rows are ranked for their keys in one task,
-# which needs no sampling pass; larger ones are ranked in parallel ranges.
-ROWS_PER_KEY_RANGE = 1_000_000
-
-
 @dataclass
 class DayInput:
     """What one load day needs: its normalised profiles (one row per member),
@@ -185,7 +181,7 @@ def load_day(
     known = wh.max_effective()
     forward = known is None or known < d
     first_id = wh.max_id() if forward else scd2.max_id(start)
-    ranges = max(1, -(-n_changed // ROWS_PER_KEY_RANGE))
+    ranges = ranges_for(n_changed)
     merged = scd2.expire_versions(start, changed, d).unionByName(
         scd2.append_versions(changed, d, first_id, num_ranges=ranges)
     )
