@@ -182,3 +182,22 @@ def test_query_values_read_like_parse_qs(spark, query, page_no, n_rows):
     lookup = spark.createDataFrame([(11, "France")], "country_id int, country string")
     [a] = pg.annotate_pages(fetched, lookup).collect()
     assert (a.country, a.page_no, a.n_rows) == ("France", page_no, n_rows)
+
+
+def test_crawl_feed_rows_follow_the_cutoff(spark, data_dir, run_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tandemhouse.plans import crawl
+
+    root = f"{data_dir}/sf0.01"
+    rows, kept, profiles = crawl.crawl_feed_rows(spark, root, run_dir)
+    crawl_days = {r.crawl_date for r in kept.select("crawl_date").distinct().collect()}
+    feed_days = {r.feed_date for r in rows.select("feed_date").distinct().collect()}
+    assert feed_days == {c - dt.timedelta(days=1) for c in crawl_days}
+    complete = profiles.filter(F.col("error").isNull()).join(kept.select("page_id"), "page_id")
+    assert rows.count() == complete.count()
+    # Within a crawl and country, no kept page comes after a crossing page.
+    w = Window.partitionBy("crawl_date", "country_id").orderBy("page_no")
+    after = kept.withColumn("prev_crossed", F.lag("crosses").over(w)).filter(F.col("prev_crossed"))
+    assert after.count() == 0
