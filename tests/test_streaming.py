@@ -34,3 +34,15 @@ def test_first_seen_members_once_each(spark, data_dir, run_dir):
     assert len(rows) == len({r.user_id for r in rows})
     known = {r.user_id for r in t.dimension(spark, root).select("user_id").collect()}
     assert not known & {r.user_id for r in rows}
+
+
+def test_ingest_resumes_without_reapplying_exports(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.001"
+    wh = feeds.ingest_exports(spark, root, run_dir)
+    commits = len(wh.log())
+    first = sorted(wh.dimension().collect())
+    again = feeds.ingest_exports(spark, root, run_dir)
+    assert len(again.log()) == commits
+    assert sorted(again.dimension().collect()) == first
+    tags = [c["source"] for c in again.log() if c["source"]]
+    assert len(tags) == len(set(tags))
