@@ -49,3 +49,17 @@ def test_blocked_gate_changes_nothing(spark, data_dir, run_dir):
     report = loads.run_daily(spark, wh, root, "2024-03-06")
     assert report.status == "blocked" and report.observed == 0
     assert len(wh.log()) == 1
+
+
+def test_scheduled_runs_commit_only_loaded_days(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.01"
+    wh, reports = loads.run_schedule(spark, root, run_dir)
+    statuses = {r.status for r in reports}
+    assert statuses <= {"loaded", "blocked", "refused"}
+    loaded = [r for r in reports if r.status == "loaded"]
+    assert len(wh.log()) == 1 + len(loaded)
+    for r in reports:
+        if r.status == "blocked":
+            assert not (r.lower <= r.observed <= r.upper)
+        if r.status == "loaded":
+            assert r.gate_status in ("pass", "no_baseline")
