@@ -73,7 +73,7 @@ class TokenAutomaton:
             if made > born:
                 # Of equal symbols in a row the first two join, so a merge of
                 # a token with itself also counts against the token before.
-                second, until = head, made + 1
+                second, until = head, min(until, made + 1)
             else:
                 first, until = tail, born
 

@@ -46,6 +46,14 @@ def test_random_texts(library, own, text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == want
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abcelrst.!", max_size=4), st.text("celr.!", max_size=1), st.integers(1, 40), st.text("abcelrst", max_size=4))
+def test_repeated_letters(library, own, head, letter, times, tail):
+    text = head + letter * times + tail
+    want = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(own.encode(text), "<u4").tolist() == want
+
+
 def test_documents(spark, data_dir, library):
     rows = bpe.tokenized_documents(spark, f"{data_dir}/sf0.01").collect()
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
