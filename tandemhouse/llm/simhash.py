@@ -88,6 +88,8 @@ def similar_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     exactly as all pairs with at most ``max_bits`` (even) differing bits do."""
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even and not negative")
+    # Most grid points that are met by chance are met by two fingerprints, which
+    # are compared at once; larger groups are compared by their bit patterns.
     radius = max_bits // 2
     point = F.col("point")
     moves = [point + F.lit(sign * (1 << 4 * i)) for i in range(16) for sign in (1, -1)]
@@ -96,7 +98,8 @@ def similar_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     near = (
         _around(bits, segment_counts(F.col("bits")), moves, radius)
         .withColumn("met", F.count("*").over(same_point))
-        .where("met > 1")
+        .withColumn("apart", F.min("bits").over(same_point).bitwiseXOR(F.max("bits").over(same_point)))
+        .where((F.col("met") > 2) | (F.col("met") == 2) & (F.bit_count("apart") <= max_bits))
         .select("bits")
         .distinct()
     )
