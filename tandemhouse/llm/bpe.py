@@ -18,6 +18,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Entries a worker keeps of words and of arcs before it starts afresh.
-KEPT_WORDS, KEPT_ARCS = 200_000, 500_000
+KEPT_WORDS, KEPT_ARCS = 200_000, 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -40,7 +41,8 @@ def byte_symbols() -> list[str]:
 
 
 class TokenAutomaton:
-    """States are tokens; ``follows`` tells whether an arc exists."""
+    """States are tokens; ``arcs`` tells for pairs of them whether the second
+    may stand after the first once all merges are made."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]]):
         self.ids = vocab
@@ -51,14 +53,7 @@ class TokenAutomaton:
             a, b = vocab[left], vocab[right]
             self.parts.setdefault(vocab[left + right], (time, a, b))
             self.merged.setdefault((a, b), time)
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def follows(self, first: int, second: int) -> bool:
-        """Whether ``second`` may stand after ``first`` once all merges are made."""
-        known = self.arcs.get((first, second))
-        if known is None:
-            known = self.arcs[first, second] = self._allowed(first, second)
-        return known
+        self.arcs: dict[int, bool] = {}
 
     def _allowed(self, first: int, second: int) -> bool:
         until = len(self.merged) + len(self.parts) + 1
@@ -77,24 +72,34 @@ class TokenAutomaton:
             else:
                 first, until = tail, born
 
-    def encode(self, symbols: list[str]) -> list[int]:
-        """The path that spells ``symbols``; each is a base token's name."""
-        last: list[tuple[int, int]] = []
-        for end in range(1, len(symbols) + 1):
-            name = ""
-            for start in range(end - 1, -1, -1):
-                name = symbols[start] + name
-                if len(name) > self.longest:
-                    raise ValueError(f"no tokens spell {symbols!r}")
-                token = self.ids.get(name)
-                if token is not None and (not start or self.follows(last[start - 1][1], token)):
-                    last.append((start, token))
+    def encode(self, word: str, end_mark: str) -> list[int]:
+        """The path that spells ``word``, in byte symbols, and the end mark.
+
+        ``last[i]`` is the start and token of the last arc of the path that
+        spells the first ``i`` symbols; exactly one arc fits each place."""
+        ids, arcs, n = self.ids.get, self.arcs, len(word)
+        last = [(0, -1)]
+        for end in range(1, n + 1):
+            mark = end_mark if end == n else ""
+            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+                token = ids(word[start:end] + mark)
+                if token is None:
+                    continue
+                if not start:
+                    break
+                before = last[start][1]
+                arc = before << 32 | token
+                fits = arcs.get(arc)
+                if fits is None:
+                    fits = arcs[arc] = self._allowed(before, token)
+                if fits:
                     break
             else:
-                raise ValueError(f"no tokens spell {symbols!r}")
-        path, end = [], len(symbols)
+                raise ValueError(f"no tokens spell {word!r}")
+            last.append((start, token))
+        path, end = [], n
         while end:
-            end, token = last[end - 1]
+            end, token = last[end]
             path.append(token)
         return path[::-1]
 
@@ -120,9 +125,8 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
 
     def _word_ids(self, word: str) -> bytes:
-        symbols = [self.symbols[b] for b in word.encode()]
-        symbols[-1] += self.end
-        return np.array(self.automaton.encode(symbols), "<u4").tobytes()
+        symbols = "".join([self.symbols[b] for b in word.encode()])
+        return np.array(self.automaton.encode(symbols, self.end), "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text, each as four little-endian bytes."""
@@ -149,33 +153,50 @@ class WordTokenizer:
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _each(df: DataFrame, column: str, spec: str, method: str, name: str, kind: str) -> DataFrame:
-    """``df`` with a column that a tokenizer method makes of another one."""
-    made: list[WordTokenizer] = []
-
-    def run(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if not made:
-            made.append(WordTokenizer(json.loads(spec)))
-        call = getattr(made[0], method)
-        for batch in values:
-            yield pd.Series([call(v) for v in batch], dtype=object)
-
-    return df.withColumn(name, F.pandas_udf(run, kind)(df[column]))
+@lru_cache(maxsize=1)
+def _tokenizer(spec: str) -> WordTokenizer:
+    """Kept by a worker from task to task, with the words it has seen."""
+    return WordTokenizer(json.loads(spec))
 
 
-def encode_texts(df: DataFrame, text_col: str, spec: str, ids_col: str = "ids") -> DataFrame:
+def encode_texts(
+    df: DataFrame, text_col: str, spec: str, ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """``df`` with the token ids of each text in ``ids_col``: little-endian
     unsigned 32-bit numbers, as training jobs map them into memory.
 
     ``spec`` is the tokenizer file's JSON, a few megabytes at most. Null and
-    blank texts have no ids. A column of the same name is replaced.
+    blank texts have no ids. ``decoded_col`` also gets what the ids decode to.
+    Columns of the same names are replaced.
     """
-    return _each(df, text_col, spec, "encode", ids_col, "binary")
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = _tokenizer(spec)
+        for texts in batches:
+            ids = [own.encode(t) for t in texts]
+            made = {"ids": ids}
+            if decoded_col:
+                made["decoded"] = [own.decode(i) for i in ids]
+            yield pd.DataFrame(made, dtype=object)
+
+    coded = F.pandas_udf(run, "ids binary" + ", decoded string" * bool(decoded_col))(df[text_col])
+    names = {"ids": ids_col} | ({"decoded": decoded_col} if decoded_col else {})
+    kept = [df[f"`{c}`"] for c in df.columns if c not in names.values()]
+    return df.select(*kept, coded.alias("_coded")).select(
+        *[F.col(f"`{c}`") for c in df.columns if c not in names.values()],
+        *[F.col(f"_coded.{part}").alias(name) for part, name in names.items()],
+    )
 
 
 def decode_ids(df: DataFrame, ids_col: str, spec: str, text_col: str = "decoded") -> DataFrame:
     """``df`` with the text of the token ids in ``text_col``; none for no ids."""
-    return _each(df, ids_col, spec, "decode", text_col, "string")
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = _tokenizer(spec)
+        for ids in batches:
+            yield pd.Series([own.decode(i) for i in ids], dtype=object)
+
+    return df.withColumn(text_col, F.pandas_udf(run, "string")(df[ids_col]))
 
 
 def read_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
@@ -186,8 +207,8 @@ def read_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
 
 def token_digests(docs: DataFrame, spec: str) -> DataFrame:
     """Number of tokens of every document, and digests of ids and decoded text."""
-    coded = encode_texts(docs.select("doc_id", "text"), "text", spec).drop("text")
-    return decode_ids(coded, "ids", spec).select(
+    coded = encode_texts(docs.select("doc_id", "text"), "text", spec, decoded_col="decoded")
+    return coded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
