@@ -47,9 +47,3 @@ def local_date(ts: Column | str, tz: str = SCHEDULER_TZ) -> Column:
     """Calendar date of an instant (TIMESTAMP) in the time zone ``tz``."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
     return F.to_date(local)
-
-
-def site_date_text(d: Column | str) -> Column:
-    """A date as the site shows it, e.g. ``July 4, 2022``."""
-    d = F.col(d) if isinstance(d, str) else d
-    return F.date_format(d, "MMMM d, yyyy")

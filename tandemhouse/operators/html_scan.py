@@ -53,9 +53,15 @@ class Node:
         return needle in (self.attrs.get(attr) or "")
 
 
+# What an end tag cannot close: a stray tag in a cell leaves the table whole.
+TABLE_PARTS = {"td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}}
+CELL_BOUNDS = {"td", "th", "tr", "table"}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.new_text = False
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
@@ -86,26 +92,31 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
+        outer = {"table", "tbody", "thead", "tfoot", "body", "html"}
+        self._close_until({tag}, set() if tag in outer else TABLE_PARTS.get(tag, CELL_BOUNDS))
+
+    def handle_comment(self, data):
+        self.new_text = True
+
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![`` as HTML does: a comment up to the next ``>``."""
+        end = self.rawdata.find(">", i)
+        self.new_text = True
+        return end + 1 if end >= 0 else -1
 
     def handle_data(self, data):
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.new_text:
             children[-1] += data
         else:
             children.append(data)
+        self.new_text = False
 
 
 def parse_html(html: str) -> Node:
     builder = _TreeBuilder()
-    try:
-        builder.feed(html or "")
-        builder.close()
-    except Exception:  # a broken tail leaves the tree built so far
-        pass
+    builder.feed(html or "")
+    builder.close()
     return builder.root
 
 

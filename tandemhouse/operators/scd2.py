@@ -188,14 +188,19 @@ def repair_history(dim: DataFrame) -> DataFrame:
 
 def repoint_facts(fct: DataFrame, repaired: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach each fact to the repaired version of its member valid on the
-    login day; facts whose id matches no version are kept as they are."""
+    login day; facts that match no such version are kept as they are."""
     owners = dim.select("id", "user_id")
     versions = repaired.filter(F.col("user_id").isNotNull()).select(
         F.col("id").alias("new_id"), "user_id", "effective_date", "expiration_date"
     )
-    known = fct.join(owners, "id")
-    moved = known.join(versions, "user_id").filter(
-        F.col("login_date").between(F.col("effective_date"), F.col("expiration_date"))
-    ).select(F.col("new_id").alias("id"), "login_date")
-    unknown = fct.join(owners, "id", "left_anti")
-    return moved.unionByName(unknown).distinct()
+    moved = (
+        fct.join(owners, "id")
+        .join(versions, "user_id")
+        .filter(F.col("login_date").between(F.col("effective_date"), F.col("expiration_date")))
+        .select("id", "login_date", "new_id")
+    )
+    return (
+        fct.join(moved, ["id", "login_date"], "left")
+        .select(F.coalesce("new_id", "id").alias("id"), "login_date")
+        .distinct()
+    )

@@ -159,3 +159,18 @@ def test_raw_null_comparison_reopens_every_day(spark):
     # Member 3 has no practised language: a raw comparison never matches it.
     assert raw == clean | {3}
     assert 3 not in clean
+
+
+def test_reattached_facts_lose_none(spark, data_dir):
+    """Every fact stays, also those of versions without a member id."""
+    from tandemhouse.plans import dimension_queries
+
+    root = f"{data_dir}/sf0.001"
+    facts = spark.read.parquet(f"{root}/login_facts.parquet")
+    dim = spark.read.parquet(f"{root}/member_versions.parquet")
+    owners = dim.select("id", "user_id")
+    no_member = facts.join(owners.where("user_id is null"), "id", "left_semi").select("id", "login_date")
+    made = dimension_queries.repaired_facts(spark, root)
+    assert no_member.subtract(made.select("id", "login_date")).count() == 0
+    days = facts.groupBy("login_date").count().count()
+    assert made.groupBy("login_date").count().count() == days
