@@ -12,6 +12,7 @@ the next day and a crash inside a day leaves nothing visible.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -59,10 +60,17 @@ def stage_feed(spark: SparkSession, feed: DataFrame, location: str) -> DataFrame
 
 def open_run(spark: SparkSession, root: str, location: str | None, job: str) -> Warehouse:
     """A warehouse at ``location`` (a new run folder when None) that adopts
-    the tables under ``root`` as its starting state when it has no commit."""
-    wh = Warehouse(spark, location or new_run_dir(spark, job))
+    the tables under ``root`` as its starting state when it has no commit.
+    On a new site, where they do not exist, it starts with empty ones."""
+    location = location or new_run_dir(spark, job)
+    wh = Warehouse(spark, location)
     if wh.is_empty():
-        wh.adopt(t.table_path(root, t.DIMENSION), t.table_path(root, t.FACT))
+        paths = [t.table_path(root, t.DIMENSION), t.table_path(root, t.FACT)]
+        for n, table in enumerate(open_tables(spark, *paths)):
+            if not table.inputFiles():
+                paths[n] = f"{location}/initial-{uuid.uuid4().hex[:12]}"
+                table.write.parquet(paths[n])
+        wh.adopt(*paths)
     return wh
 
 

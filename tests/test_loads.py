@@ -63,3 +63,15 @@ def test_scheduled_runs_commit_only_loaded_days(spark, data_dir, run_dir):
             assert not (r.lower <= r.observed <= r.upper)
         if r.status == "loaded":
             assert r.gate_status in ("pass", "no_baseline")
+
+
+def test_first_load_on_a_new_site(spark, data_dir, tmp_path):
+    """Neither dimension nor fact exists: the load creates both."""
+    from tandemhouse.plans import loads
+
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/profile_feed.parquet")
+    feed.write.parquet(f"{tmp_path}/profile_feed.parquet")
+    made = loads.daily_load(spark, str(tmp_path), load_date="2024-03-01")
+    rows = made.select("id", "user_id", "is_current").collect()
+    assert rows and sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+    assert all(r.is_current for r in rows)
