@@ -16,22 +16,17 @@ def lookup_surrogate_keys(logins: DataFrame, dim: DataFrame) -> DataFrame:
     equi-join on ``user_id``; members without a current version drop out.
     Repeated login rows give repeated fact rows.
 
-    A member shown on every result page repeats many times in one day, so
-    the repeats are first counted per (user_id, last_login) with a partial
-    aggregation (collapsed before the shuffle) and re-expanded after the
-    join; the join itself sees each member once per day.
+    A member shown on every result page repeats many times in one day; the
+    join keeps those rows apart, so adaptive execution can split them over
+    tasks. Loads that need each fact once use ``fact_rows``.
     """
-    counted = logins.groupBy("user_id", "last_login").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counted.join(dim_current(dim).select("id", "user_id"), "user_id")
-    return joined.select(
-        "id",
-        F.col("last_login").alias("login_date"),
-        F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))).alias("_r"),
-    ).drop("_r")
+    joined = logins.join(dim_current(dim).select("id", "user_id"), "user_id")
+    return joined.select("id", F.col("last_login").alias("login_date"))
 
 
 def fact_rows(logins: DataFrame, dim: DataFrame) -> DataFrame:
-    """Distinct (id, login_date) of staged logins keyed to current versions."""
+    """Distinct (id, login_date) of staged logins keyed to current versions.
+    A member's repeats are collapsed before the shuffle."""
     pairs = logins.select("user_id", "last_login").distinct()
     return pairs.join(dim_current(dim).select("id", "user_id"), "user_id").select(
         "id", F.col("last_login").alias("login_date")

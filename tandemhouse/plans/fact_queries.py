@@ -34,7 +34,7 @@ def lookup_surrogate_keys_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_missing(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY) -> DataFrame:
-    batch = lookup_surrogate_keys(spark, root, load_date)
+    batch = facts.fact_rows(_day_logins(spark, root, load_date), t.dimension(spark, root))
     return facts.insert_missing(t.facts(spark, root), batch)
 
 
@@ -43,7 +43,7 @@ def replace_fact_day(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY,
     """Replace the stored login day D with that day's rows keyed to the
     current versions, and return the whole fact."""
     wh = loads.open_run(spark, root, location, "fact-day")
-    batch = facts.lookup_surrogate_keys(_day_logins(spark, root, load_date), wh.dimension())
+    batch = facts.fact_rows(_day_logins(spark, root, load_date), wh.dimension())
     loads.replace_fact_slice(wh, batch, load_date)
     return wh.facts()
 
