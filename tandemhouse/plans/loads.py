@@ -115,7 +115,7 @@ class StagedDays:
         path = f"{location}/day_changes"
         staging.all_days_changeset_input(profiles).withColumn(
             "load_date", F.col("changed_date")
-        ).write.mode("errorifexists").partitionBy("load_date").parquet(path)
+        ).hint("rebalance", "load_date").write.mode("errorifexists").partitionBy("load_date").parquet(path)
         self.changes = spark.read.parquet(path)
         self.volumes = {
             r["load_date"]: (int(r["staged_rows"]), int(r["distinct_users"]))
@@ -193,7 +193,7 @@ def load_day(
     merged = scd2.expire_versions(start, changed, d).unionByName(
         scd2.append_versions(changed, d, first_id, num_ranges=ranges)
     )
-    dim = wh.write_dimension(commit_id, merged, num_files=current.rdd.getNumPartitions())
+    dim = wh.write_dimension(commit_id, merged)
     if forward:
         max_id = first_id + n_changed
         max_effective = d if n_changed else known

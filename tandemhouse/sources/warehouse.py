@@ -120,22 +120,19 @@ class Warehouse:
     def head(self) -> dict:
         return self.log()[-1]
 
-    def applied_sources(self) -> set[str]:
-        return {c["source"] for c in self.log() if c["source"]}
-
-    def loaded_days(self) -> set[dt.date]:
-        """Load days whose load is in effect (not undone by a rewind)."""
-        days: set[dt.date] = set()
+    def loaded_sources(self) -> dict[dt.date, str | None]:
+        """Load days whose load is in effect (not undone by a rewind), each
+        with what it was loaded from."""
+        days: dict[dt.date, str | None] = {}
         for c in self.log():
             if c["action"] == "load":
-                days.add(c["load_date"])
+                days[c["load_date"]] = c["source"]
             elif c["clear_from"] is not None:
-                days = {d for d in days if d < c["clear_from"]}
+                days = {d: s for d, s in days.items() if d < c["clear_from"]}
         return days
 
     def last_load_date(self) -> dt.date | None:
-        days = self.loaded_days()
-        return max(days) if days else None
+        return max(self.loaded_sources(), default=None)
 
     def max_id(self) -> int:
         return int(self.head()["max_id"] or 0) if self.log() else 0
@@ -206,20 +203,12 @@ class Warehouse:
         seq = self.head()["seq"] + 1 if self.log() else 0
         return f"{seq:09d}-{uuid.uuid4().hex[:8]}"
 
-    def write_dimension(
-        self, commit_id: str, dimension: DataFrame, num_files: int | None = None
-    ) -> DataFrame:
+    def write_dimension(self, commit_id: str, dimension: DataFrame) -> DataFrame:
         """Write the commit's dimension snapshot and return it read back, so
         later steps read the stored rows instead of recomputing them.
-
-        ``num_files`` caps the file count without a shuffle; loads pass the
-        partition count Spark chose (by bytes) when scanning the previous
-        snapshot, so daily snapshots do not accumulate small files."""
+        Adaptive execution sizes the files by the rows written."""
         path = self._dimension_dir(commit_id)
-        out = dimension.select(*DIM_COLUMNS)
-        if num_files:
-            out = out.coalesce(num_files)
-        out.write.mode("errorifexists").parquet(path)
+        dimension.select(*DIM_COLUMNS).hint("rebalance").write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(DIM_SCHEMA).parquet(path).select(*DIM_COLUMNS)
 
     def write_quarantine(self, commit_id: str, rows: DataFrame) -> int:

@@ -4,14 +4,15 @@ Exports and pages arrive as files. Each job reads them with a file stream
 source, so every micro-batch holds only newly arrived files and nothing is
 reread; progress lives in the stream's checkpoint and in the tables the
 job writes, so a restarted job resumes after the last completed batch.
-Merges that a streaming operator cannot express (a warehouse load, a
-latest-export-wins table, a first-seen set) run in ``foreachBatch`` with
-writes that stay correct when a batch is replayed after a failure.
+Feed exports are staged exactly once by the stream; warehouse loads and
+daily volumes then follow from comparing what has arrived with what was
+loaded or counted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,119 +51,133 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def exports_in(batch: DataFrame) -> list[tuple[dt.date, dt.datetime]]:
-    """The exports (feed_date, exported_at) present in a batch, in export
-    order; one small row per export reaches the driver."""
-    rows = batch.select("feed_date", "exported_at").distinct().collect()
-    return sorted(((r["feed_date"], r["exported_at"]) for r in rows), key=lambda e: (e[1], e[0]))
+# ------------------------------------------------------------ arrivals
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Type a batch of feed rows, keeping ``exported_at``, as a table."""
-    staging.type_profiles(batch, keep=("exported_at",)).write.mode("errorifexists").partitionBy(
-        "feed_date"
-    ).parquet(path)
-    return spark.read.parquet(path)
+@dataclass(frozen=True)
+class Export:
+    """An export, and how many of its rows have arrived."""
 
+    feed_date: dt.date
+    export: int  # when it was written, in microseconds
+    rows: int
 
-# ------------------------------------------------------------ warehouse ingest
+    @property
+    def load_date(self) -> dt.date:
+        return self.feed_date - dt.timedelta(days=1)
 
+    @property
+    def tag(self) -> str:
+        return f"export {self.feed_date.isoformat()} {self.export} rows {self.rows}"
 
-def ingest_exports(spark: SparkSession, root: str, location: str) -> Warehouse:
-    """Load each arriving export into the warehouse at ``location``.
 
-    An export of feed date F loads day D = F - 1 (gate off). An export of a
-    day already loaded first rewinds the warehouse to before D. Each load is
-    a warehouse commit tagged with its export, so an export already applied
-    (a batch replayed after a crash) is skipped, and a crash inside an
-    export leaves nothing of it visible.
+def stage_arrivals(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Type the feed files that arrived since the last run and add them to a
+    staging table partitioned by export; returns the whole table.
+
+    The table's commit log takes each file exactly once, also when a batch
+    is replayed, so an export may come in any number of files and order.
     """
-    wh = loads.open_run(spark, root, location, "feed-ingest")
+    feed = read_stream(spark, root, t.FEED, files_per_batch=1000)
+    written = F.unix_micros(F.col("exported_at").cast("timestamp"))
+    typed = (
+        staging.type_profiles(feed, keep=("exported_at",))
+        .filter(F.col("feed_date").isNotNull() & F.col("exported_at").isNotNull())
+        .withColumn("export", written)
+        .drop("exported_at")
+    )
+    sink = f"{location}/arrived"
+    run_until_caught_up(
+        typed.writeStream.format("parquet").option("path", sink).partitionBy("feed_date", "export"),
+        f"{location}/checkpoints/arrived",
+    )
+    return spark.read.schema(typed.schema).parquet(sink)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_batch(spark, batch, f"{location}/batches/{batch_id}-{wh.begin()}")
-        for feed_date, exported_at in exports_in(staged):
-            tag = f"export {feed_date.isoformat()} {exported_at.isoformat()}"
-            if tag in wh.applied_sources():
-                continue
-            d = feed_date - dt.timedelta(days=1)
-            export = staged.filter(
-                (F.col("feed_date") == F.lit(feed_date))
-                & (F.col("exported_at") == F.lit(exported_at))
-            ).drop("exported_at")
-            if any(c["action"] == "load" and c["load_date"] == d for c in wh.log()):
-                loads.rewind_to(wh, d)
-            loads.load_day(wh, export, d, gate=False, refuse_past=False, source=tag)
 
-    run_until_caught_up(
-        read_stream(spark, root, t.FEED).writeStream.foreachBatch(apply_batch),
-        f"{location}/checkpoints/ingest",
+def current_exports(staged: DataFrame) -> list[Export]:
+    """The latest export of each feed date. Only partition values and the row
+    counts in file footers are read; one row per export reaches the driver."""
+    rows = staged.groupBy("feed_date", "export").count().collect()
+    latest = {r["feed_date"]: Export(*r) for r in sorted(rows)}
+    return list(latest.values())
+
+
+def rows_of(staged: DataFrame, exports: list[Export]) -> DataFrame:
+    """The staged rows of the given exports; other partitions are not read."""
+    chosen = staged.sparkSession.createDataFrame(
+        [(e.feed_date, e.export) for e in exports], "feed_date date, export long"
     )
+    return staged.join(F.broadcast(chosen), ["feed_date", "export"], "left_semi")
+
+
+# ------------------------------------------------------------ warehouse ingest
+
+
+def ingest_exports(spark: SparkSession, root: str, location: str) -> Warehouse:
+    """Load the exports that have arrived into the warehouse at ``location``.
+
+    An export of feed date F loads day D = F - 1 (gate off). A run takes all
+    files present when it starts, so start it when an export is delivered.
+    Each load is a commit tagged with its export and row count. Where the tag
+    of a day differs from what has arrived (a new export, a later one of a day
+    already loaded, or files that came after the load) the warehouse is rewound
+    to the first such day, and that day and all later ones are loaded from the
+    staging table. Days loaded from what is current are left alone, so a
+    stopped run continues where it ended.
+    """
+    wh = loads.open_run(spark, root, location, "feed-ingest")
+    staged = stage_arrivals(spark, root, location)
+    exports = current_exports(staged)
+    loaded = wh.loaded_sources()
+    stale = [e.load_date for e in exports if loaded.get(e.load_date) != e.tag]
+    if not stale:
+        return wh
+    first = min(stale)
+    if any(d >= first for d in loaded):
+        loads.rewind_to(wh, first)
+    due = [e for e in exports if e.load_date >= first]
+    profiles = rows_of(staged, due).select(*t.PROFILE_COLUMNS)
+    days = loads.StagedDays(spark, profiles, f"{location}/work-{wh.begin()}")
+    for e in due:
+        loads.load_day(wh, profiles, e.load_date, gate=False, refuse_past=False, source=e.tag, days=days)
     return wh
 
 
 def streaming_feed_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Final dimension after ingesting every export as it arrived."""
+    """Final dimension after ingesting every export that has arrived."""
     location = location or new_run_dir(spark, "feed-ingest")
     return ingest_exports(spark, root, location).dimension()
 
 
 # ------------------------------------------------------------ live volumes
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_date", T.DateType()),
-        T.StructField("exported_at", T.TimestampType()),
-        T.StructField("staged_rows", T.LongType()),
-        T.StructField("distinct_users", T.LongType()),
-    ]
+COUNTS_SCHEMA = (
+    "feed_date date, export bigint, rows bigint, staged_rows bigint, distinct_users bigint"
 )
 
 
-def _latest_counts(spark: SparkSession, location: str) -> DataFrame:
-    try:
-        return spark.read.schema(COUNTS_SCHEMA).parquet(f"{location}/counts")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-
-
 def live_login_counts(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Per-day staged volumes kept up to date as exports arrive.
 
-    Each batch counts only its own exports (an export arrives whole in one
-    file) and appends one row per export; the current volume of a day is
-    the row of its latest export. A replayed batch appends identical rows,
-    which the latest-export rule collapses, so nothing is counted twice.
+    Each run counts only the exports that are new or have grown since they
+    were last counted, and appends a row for each; the volume of a day is the
+    last count of its latest export.
     """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = staging.type_profiles(batch, keep=("exported_at",))
-        staged = typed.filter(
-            F.col("user_id").isNotNull() & (F.col("last_login") == F.date_sub("feed_date", 1))
-        )
-        exports = typed.select("feed_date", "exported_at").distinct()
-        counts = staged.groupBy("feed_date", "exported_at").agg(
-            F.count(F.lit(1)).alias("staged_rows"),
-            F.count_distinct("user_id").alias("distinct_users"),
-        )
-        per_export = exports.join(counts, ["feed_date", "exported_at"], "left").select(
-            "feed_date", "exported_at",
-            F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("staged_rows"),
-            F.coalesce(F.col("distinct_users"), F.lit(0)).cast("bigint").alias("distinct_users"),
-        )
-        per_export.write.mode("append").parquet(f"{location}/counts")
-
-    run_until_caught_up(
-        read_stream(spark, root, t.FEED).writeStream.foreachBatch(apply_batch),
-        f"{location}/checkpoints/counts",
-    )
-    rows = _latest_counts(spark, location)
-    latest = rows.groupBy("feed_date").agg(
-        F.max(F.struct("exported_at", "staged_rows", "distinct_users")).alias("_l")
-    )
-    return latest.select(
+    staged = stage_arrivals(spark, root, location)
+    exports = current_exports(staged)
+    path = f"{location}/counts"
+    spark.createDataFrame([], COUNTS_SCHEMA).write.mode("append").parquet(path)
+    counted = {tuple(r) for r in spark.read.parquet(path).select("feed_date", "export", "rows").collect()}
+    new = [e for e in exports if astuple(e) not in counted]
+    is_login = F.col("user_id").isNotNull() & (F.col("last_login") == F.date_sub("feed_date", 1))
+    if new:
+        rows_of(staged, new).groupBy("feed_date", "export").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(is_login).alias("staged_rows"),
+            F.count_distinct(F.when(is_login, F.col("user_id"))).alias("distinct_users"),
+        ).write.mode("append").parquet(path)
+    last = F.max(F.struct("export", "rows", "staged_rows", "distinct_users")).alias("_l")
+    return spark.read.parquet(path).groupBy("feed_date").agg(last).select(
         F.date_sub("feed_date", 1).alias("load_date"),
         F.col("_l.staged_rows").alias("staged_rows"),
         F.col("_l.distinct_users").alias("distinct_users"),

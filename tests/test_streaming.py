@@ -1,7 +1,10 @@
 """Streaming jobs give the batch results and survive a restart."""
 
+from pyspark.sql import functions as F
+
 from tandemhouse.operators import pages as pg
 from tandemhouse.operators import quality, staging
+from tandemhouse.plans import loads
 from tandemhouse.sources import tables as t
 from tandemhouse.streaming import feeds
 
@@ -46,3 +49,47 @@ def test_ingest_resumes_without_reapplying_exports(spark, data_dir, run_dir):
     assert sorted(again.dimension().collect()) == first
     tags = [c["source"] for c in again.log() if c["source"]]
     assert len(tags) == len(set(tags))
+
+
+def _arrivals(spark, data_dir, root):
+    """A table root whose feed arrives file by file: returns a function that
+    delivers rows of the feed as so many more files."""
+    source = f"{data_dir}/sf0.001"
+    for table in (t.DIMENSION, t.FACT):
+        spark.read.parquet(t.table_path(source, table)).write.parquet(t.table_path(root, table))
+    feed = spark.read.parquet(t.table_path(source, t.FEED)).filter("feed_date <= '2024-03-05'")
+
+    def deliver(condition, files):
+        feed.filter(condition).repartition(files).write.mode("append").parquet(t.table_path(root, t.FEED))
+
+    return deliver
+
+
+def test_split_late_and_unordered_exports_equal_the_backfill(spark, data_dir, run_dir):
+    root = f"{run_dir}/tables"
+    deliver = _arrivals(spark, data_dir, root)
+    early = "feed_date = '2024-03-03' and coalesce(crc32(user_id) % 2, 0) = 0"
+    steps = [
+        ("feed_date = '2024-03-02'", 3),
+        ("feed_date = '2024-03-04'", 2),
+        (early, 1),
+        (f"feed_date = '2024-03-03' and not ({early})", 2),
+        ("feed_date = '2024-03-05'", 2),
+    ]
+    for condition, files in steps:
+        deliver(condition, files)
+        wh = feeds.ingest_exports(spark, root, f"{run_dir}/ingest")
+        live = feeds.live_login_counts(spark, root, f"{run_dir}/counts")
+    # A second export of a day that was loaded long ago, without some members.
+    again = spark.read.parquet(t.table_path(root, t.FEED)).filter("feed_date = '2024-03-02' and crc32(user_id) % 3 > 0")
+    again = again.withColumn("exported_at", again["exported_at"] + F.expr("interval 9 days"))
+    again.write.parquet(f"{run_dir}/again")
+    spark.read.parquet(f"{run_dir}/again").write.mode("append").parquet(t.table_path(root, t.FEED))
+    for _ in range(2):
+        wh = feeds.ingest_exports(spark, root, f"{run_dir}/ingest")
+        live = feeds.live_login_counts(spark, root, f"{run_dir}/counts")
+        whole = loads.backfill(spark, root)
+        assert sorted(wh.dimension().collect()) == sorted(whole.dimension().collect())
+        assert sorted(wh.facts().collect()) == sorted(whole.facts().collect())
+        prof = staging.parse_profiles(t.feed(spark, root))
+        assert sorted(live.collect()) == sorted(staging.all_days_volume(prof).collect())
