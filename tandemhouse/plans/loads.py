@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +149,7 @@ def load_day(
     A failed gate leaves both tables unchanged. ``days`` supplies inputs
     prepared for many days at once; otherwise they come from ``profiles``.
     ``rejects`` are the export's rows that cannot be loaded; they are kept
-    in quarantine beside the commit and counted in its report.
+    in quarantine and counted in the report, also where the gate blocks.
     ``strict_gate`` compares with the day before D only, and ``count_rows``
     observes staged rows instead of distinct members (the original rules).
     """
@@ -165,6 +165,9 @@ def load_day(
         volume = quality.batch_volume(inp.logins, d).first()
         inp.staged_rows, inp.distinct_users = volume["staged_rows"], volume["distinct_users"]
     report = LoadReport(d, "loaded", staged_rows=inp.staged_rows, observed=inp.distinct_users)
+    commit_id = wh.begin()
+    if rejects is not None:
+        report.rejected_rows = wh.write_quarantine(commit_id, rejects)
     if gate:
         if count_rows:
             report.observed = inp.staged_rows
@@ -175,33 +178,32 @@ def load_day(
             report.status = "blocked"
             return report
 
-    commit_id = wh.begin()
-    if rejects is not None:
-        report.rejected_rows = wh.write_quarantine(commit_id, rejects)
-    current = wh.dimension()
-    start = scd2.reopen_versions(current, d)
+    # With no version effective on or after D, rollback removes nothing and
+    # the logged maximum id is where the new keys start; settled versions
+    # then stay where they are.
+    known, stored = wh.max_effective(), wh.snapshot()
+    forward = known is None or known < d
+    keep = forward and (stored.settled_before is None or stored.settled_before < d)
+    start = scd2.reopen_versions(wh.versions(stored, settled=not keep), d)
     # The change set feeds both the expiry and the new versions: persist it
     # so it is computed once (a lost block is recomputed from its inputs).
     changed = scd2.detect_changes(inp.changes_in, start, d).persist(StorageLevel.MEMORY_AND_DISK)
     n_changed = changed.count()
-    # With no version effective on or after D, rollback removes nothing and
-    # the logged maximum id is where the new keys start.
-    known = wh.max_effective()
-    forward = known is None or known < d
     first_id = wh.max_id() if forward else scd2.max_id(start)
     ranges = ranges_for(n_changed)
     merged = scd2.expire_versions(start, changed, d).unionByName(
         scd2.append_versions(changed, d, first_id, num_ranges=ranges)
     )
-    dim = wh.write_dimension(commit_id, merged)
+    made = wh.write_dimension(commit_id, merged, d, stored.settled if keep else None)
     if forward:
         max_id = first_id + n_changed
         max_effective = d if n_changed else known
     else:
-        stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
+        stats = wh.versions(made).agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
         max_id, max_effective = int(stats["m"] or 0), stats["e"]
     changed.unpersist()
-    report.fact_rows = wh.write_fact(commit_id, facts.fact_rows(inp.logins, dim))
+    current = wh.versions(made, settled=False)
+    report.fact_rows = wh.write_fact(commit_id, facts.fact_rows(inp.logins, current))
     report.new_versions = report.changes = n_changed
     wh.finish(
         commit_id,
@@ -212,6 +214,7 @@ def load_day(
             new_versions=report.new_versions, gate_status=report.gate_status,
             source=source, rejected_rows=report.rejected_rows,
         ),
+        made,
     )
     return report
 
@@ -221,12 +224,13 @@ def rewind_to(wh: Warehouse, load_date: str | dt.date) -> str:
     and every fact day on or after D cleared, as one commit."""
     d = as_date(load_date)
     commit_id = wh.begin()
-    dim = wh.write_dimension(commit_id, scd2.reopen_versions(wh.dimension(), d))
-    stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
+    made = wh.write_dimension(commit_id, scd2.reopen_versions(wh.dimension(), d), d)
+    stats = wh.versions(made).agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
     return wh.finish(
         commit_id,
         Commit(action="rewind", load_date=d, clear_from=d,
                max_id=int(stats["m"] or 0), max_effective=stats["e"]),
+        made,
     )
 
 
@@ -303,9 +307,26 @@ def run_daily(spark: SparkSession, wh: Warehouse, root: str, load_date, rewind:
     feed = t.feed(spark, root)
     export_date = staging.feed_date_of(load_date)
     rejects = staging.reject_bad_rows(feed).filter(F.col("feed_date") == date_lit(export_date))
-    return load_day(
+    report = load_day(
         wh, staging.parse_profiles(feed), load_date, gate=True, rewind=rewind, rejects=rejects
     )
+    record_run(wh, report)
+    return report
+
+
+REPORT_SCHEMA = (
+    "load_date date, status string, gate_status string, observed bigint, "
+    "lower decimal(22,1), upper decimal(22,1), staged_rows bigint, changes bigint, "
+    "new_versions bigint, fact_rows bigint, rejected_rows bigint"
+)
+
+
+def record_run(wh: Warehouse, report: LoadReport, run_order: int = 1) -> None:
+    """Keep the report of a daily run, blocked and refused ones too, in the
+    table ``runs`` of the warehouse."""
+    row = wh.spark.createDataFrame([astuple(report)], REPORT_SCHEMA)
+    row = row.select(F.lit(run_order).alias("run_order"), "*").coalesce(1)
+    row.write.mode("append").parquet(f"{wh.location}/runs")
 
 
 def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> str:
@@ -321,7 +342,7 @@ def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> str:
         commit_id,
         Commit(action="fact", load_date=d, fact_days={d: written},
                max_id=int(head["max_id"] or 0), max_effective=head["max_effective"]),
-        dimension_path=head["dimension_path"],
+        wh.snapshot(),
     )
 
 
@@ -369,31 +390,27 @@ def run_schedule(spark: SparkSession, root: str, location: str | None = None):
     work = f"{wh.location}/work-{wh.begin()}"
     profiles = stage_feed(spark, t.feed(spark, root), work)
     days = StagedDays(spark, profiles, work)
-    reports = [
-        load_day(wh, profiles, d, gate=True, days=days)
-        for d in scheduled_runs(t.runs(spark, root))
-    ]
+    staging.reject_bad_rows(t.feed(spark, root)).write.partitionBy("feed_date").parquet(f"{work}/rejects")
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{work}/rejects")
+    reports = []
+    for n, d in enumerate(scheduled_runs(t.runs(spark, root)), start=1):
+        own = rejects.filter(F.col("feed_date") == date_lit(staging.feed_date_of(d)))
+        reports.append(load_day(wh, profiles, d, gate=True, days=days, rejects=own))
+        record_run(wh, reports[-1], n)
     return wh, reports
 
 
-REPORT_SCHEMA = (
-    "run_order int, load_date date, status string, gate_status string, observed bigint, "
-    "lower decimal(22,1), upper decimal(22,1), staged_rows bigint, changes bigint, "
-    "new_versions bigint, fact_rows bigint, rejected_rows bigint"
-)
+REJECT_SCHEMA = "user_id string, last_login string, reason string, feed_date date"
 
 
 def scheduled_load_report(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """One row per successful scheduler run, in start order: the load day,
     whether it loaded, was blocked by the gate or refused, the gate's
-    numbers and the load's counts."""
-    _, reports = run_schedule(spark, root, location)
-    rows = [
-        (i, r.load_date, r.status, r.gate_status, r.observed, r.lower, r.upper, r.staged_rows,
-         r.changes, r.new_versions, r.fact_rows, r.rejected_rows)
-        for i, r in enumerate(reports, start=1)
-    ]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    numbers and the load's counts. With the ``location`` of scheduled loads
+    that have run, their stored reports are read and nothing is loaded."""
+    if location is None:
+        location = run_schedule(spark, root)[0].location
+    return spark.read.schema(f"run_order int, {REPORT_SCHEMA}").parquet(f"{location}/runs")
 
 
 def scheduled_loads(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

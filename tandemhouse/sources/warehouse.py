@@ -4,7 +4,10 @@ Plain Parquet has no UPDATE, DELETE or atomic replace, and a job must never
 overwrite a path it is reading. The warehouse therefore never rewrites or
 deletes a file. Every load is a *commit* that writes:
 
-* a new snapshot of the dimension, ``dimension/commit=<id>``;
+* the dimension's versions that later loads can still change, and apart
+  from them those that no later load can, ``dimension/commit=<id>``; a load
+  that follows in time writes only the former anew and leaves the latter
+  where earlier commits wrote them;
 * new fact slices for the login days it replaces, under
   ``fact/commit=<id>/login_date=<day>`` (a day replaced with no rows is
   simply listed without files);
@@ -13,7 +16,7 @@ deletes a file. Every load is a *commit* that writes:
   (with their row counts) or cleared, and the dimension's greatest id and
   latest effective date.
 
-The current dimension is the snapshot of the latest commit; the current
+The current dimension is what the latest commit names; the current
 slice of each login day is the one written by the latest commit that
 replaced or cleared it. The log has one small row per load and is read on
 the driver, so the volume gate's baseline, the refusal of past days and
@@ -28,7 +31,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +55,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("gate_status", T.StringType()),
         T.StructField("source", T.StringType()),
         T.StructField("rejected_rows", T.LongType()),
+        T.StructField("settled_paths", T.ArrayType(T.StringType())),
+        T.StructField("settled_before", T.DateType()),
     ]
 )
 
@@ -74,6 +79,17 @@ class Commit:
     rejected_rows: int | None = None  # feed rows quarantined by the load
 
 
+@dataclass
+class Snapshot:
+    """Where a dimension is stored: versions that loads can still change, and
+    closed ones that ended before ``settled_before``. Without any path the
+    dimension is empty."""
+
+    live: str | None = None
+    settled: list[str] = field(default_factory=list)
+    settled_before: dt.date | None = None
+
+
 @dataclass
 class Slice:
     commit: str
@@ -157,11 +173,21 @@ class Warehouse:
         return {d: s.rows for d, s in self.current_slices().items()}
 
     # ------------------------------------------------------------ read
-    def dimension(self) -> DataFrame:
+    def snapshot(self) -> Snapshot:
         if self.is_empty():
+            return Snapshot()
+        head = self.head()
+        return Snapshot(head["dimension_path"], head["settled_paths"] or [], head["settled_before"])
+
+    def versions(self, snapshot: Snapshot, settled: bool = True) -> DataFrame:
+        """The stored versions, with or without the settled ones."""
+        if snapshot.live is None:
             return self.spark.createDataFrame([], DIM_SCHEMA)
-        path = self.head()["dimension_path"]
-        return self.spark.read.schema(DIM_SCHEMA).parquet(path).select(*DIM_COLUMNS)
+        paths = [snapshot.live, *(snapshot.settled if settled else [])]
+        return self.spark.read.schema(DIM_SCHEMA).parquet(*paths).select(*DIM_COLUMNS)
+
+    def dimension(self) -> DataFrame:
+        return self.versions(self.snapshot())
 
     def facts(self) -> DataFrame:
         slices = {d: s for d, s in self.current_slices().items() if s.rows > 0}
@@ -203,13 +229,31 @@ class Warehouse:
         seq = self.head()["seq"] + 1 if self.log() else 0
         return f"{seq:09d}-{uuid.uuid4().hex[:8]}"
 
-    def write_dimension(self, commit_id: str, dimension: DataFrame) -> DataFrame:
-        """Write the commit's dimension snapshot and return it read back, so
-        later steps read the stored rows instead of recomputing them.
+    def write_dimension(
+        self, commit_id: str, versions: DataFrame, load_date: dt.date, settled: list[str] | None = None
+    ) -> Snapshot:
+        """Write versions as load day D leaves them; ``settled`` names stored
+        ones that stay as they are.
+
+        Closed versions that ended before D - 1 are settled: no load of D or
+        later reads or changes them, so they get a folder of their own.
         Adaptive execution sizes the files by the rows written."""
-        path = self._dimension_dir(commit_id)
-        dimension.select(*DIM_COLUMNS).hint("rebalance").write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(DIM_SCHEMA).parquet(path).select(*DIM_COLUMNS)
+        path, before = self._dimension_dir(commit_id), load_date - dt.timedelta(days=1)
+        is_settled = ~F.col("is_current") & (F.col("expiration_date") < F.lit(before))
+        rows = versions.select(*DIM_COLUMNS, F.coalesce(is_settled, F.lit(False)).alias("settled"))
+        written = Observation()
+        (
+            rows.observe(written, F.count_if("settled").alias("settled"), F.count(F.lit(1)).alias("all"))
+            .hint("rebalance", "settled")
+            .write.mode("errorifexists")
+            .partitionBy("settled")
+            .parquet(path)
+        )
+        counts = written.get
+        if counts["all"] == counts["settled"]:
+            self.spark.createDataFrame([], DIM_SCHEMA).write.parquet(f"{path}/settled=false")
+        new = [f"{path}/settled=true"] if counts["settled"] else []
+        return Snapshot(f"{path}/settled=false", [*(settled or []), *new], before)
 
     def write_quarantine(self, commit_id: str, rows: DataFrame) -> int:
         """Keep a commit's rejected feed rows beside it; returns their count."""
@@ -243,17 +287,17 @@ class Warehouse:
         self,
         commit_id: str,
         commit: Commit,
-        dimension_path: str | None = None,
+        dimension: Snapshot,
         fact_path: str | None = None,
     ) -> str:
         """Append the log row that makes the commit visible."""
         row = (
             int(commit_id.split("-")[0]), commit_id, commit.action, commit.load_date,
-            dimension_path or self._dimension_dir(commit_id), fact_path,
+            dimension.live, fact_path,
             dict(commit.fact_days), commit.clear_from, int(commit.max_id),
             commit.max_effective, commit.staged_rows, commit.changes,
             commit.new_versions, commit.gate_status, commit.source,
-            commit.rejected_rows,
+            commit.rejected_rows, dimension.settled, dimension.settled_before,
         )
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
@@ -276,7 +320,7 @@ class Warehouse:
             commit_id,
             Commit(action="adopt", fact_days=days, max_id=int(stats["m"] or 0),
                    max_effective=stats["e"]),
-            dimension_path=dimension_path,
+            Snapshot(dimension_path),
             fact_path=fact_path,
         )
 

@@ -49,6 +49,25 @@ def test_blocked_gate_changes_nothing(spark, data_dir, run_dir):
     report = loads.run_daily(spark, wh, root, "2024-03-06")
     assert report.status == "blocked" and report.observed == 0
     assert len(wh.log()) == 1
+    # The attempt and its numbers are on record all the same.
+    stored = loads.scheduled_load_report(spark, root, run_dir).first()
+    assert (stored.status, stored.observed, stored.rejected_rows) == ("blocked", 0, 0)
+    assert stored.lower == report.lower and stored.upper == report.upper
+
+
+def test_later_loads_leave_settled_versions_where_they_are(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.001"
+    wh = loads.open_run(spark, root, run_dir, "test")
+    profiles = staging.parse_profiles(t.feed(spark, root))
+    loads.load_day(wh, profiles, "2024-03-01", gate=False)
+    first = wh.snapshot()
+    closed = wh.dimension().filter("not is_current and expiration_date < '2024-02-29'")
+    assert spark.read.parquet(*first.settled).count() == closed.count() > 0
+    loads.load_day(wh, profiles, "2024-03-02", gate=False)
+    second = wh.snapshot()
+    assert second.settled[: len(first.settled)] == first.settled
+    assert wh.versions(second, settled=False).filter("not is_current and expiration_date < '2024-03-01'").count() == 0
+    assert wh.dimension().count() == wh.dimension().select("id").distinct().count()
 
 
 def test_scheduled_runs_commit_only_loaded_days(spark, data_dir, run_dir):
