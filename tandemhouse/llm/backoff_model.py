@@ -5,8 +5,8 @@ mass that unseen ones need. A pair that was never seen backs off to the word's
 own probability, times a weight per preceding word that makes the
 probabilities of all words after it add up to exactly one.
 
-Counts, discounts and back-off weights are tables; documents are scored by
-joining their pairs with them. Words are 64-bit hashes. A text starts with a
+Counts, discounts and back-off weights are tables. The chance of each distinct
+pair is worked out once and joined with the pairs of the documents. Words are 64-bit hashes. A text starts with a
 start mark and ends with an end token; all unseen words are one word.
 """
 
@@ -27,8 +27,8 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def word_pairs(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, ``training``) as counted pairs
-    ``before, word`` of each document, the end token included."""
+    """``docs`` (``doc_id``, ``text``, ``training``) as one row ``before, word``
+    for each token of each document, the end token included."""
     small = F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL)
     words = F.filter(F.split(small, r"[ \t-\r]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -44,8 +44,7 @@ def word_pairs(docs: DataFrame) -> DataFrame:
                 )
             ).alias("pair"),
         )
-        .groupBy("doc_id", "training", "pair.before", "pair.word")
-        .agg(F.count("*").alias("times"))
+        .select("doc_id", "training", "pair.before", "pair.word")
     )
 
 
@@ -111,15 +110,16 @@ class BackoffModel:
 
 
 def fit(spark: SparkSession, tokens: DataFrame, where: str) -> BackoffModel:
-    """Fit on counted pairs (``before``, ``word``, ``times``); the model's
-    tables are written under ``where``."""
+    """Fit on the pairs (``before``, ``word``) whose ``training`` is true. The
+    model's tables are written under ``where``; ``pair-counts`` there also has
+    the other pairs, with count 0."""
 
     def kept(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{where}/{name}")
         return spark.read.parquet(f"{where}/{name}")
 
-    counted = tokens.groupBy("before", "word").agg(F.sum("times").alias("count"))
-    counted = kept(counted, "pair-counts")
+    counted = tokens.groupBy("before", "word").agg(F.count_if("training").alias("count"))
+    counted = kept(counted, "pair-counts").where("count > 0")
     total = counted.agg(F.sum("count")).first()[0] or 0
     words, unseen = _word_table(counted, total)
     words = kept(words, "words")
@@ -154,17 +154,18 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     word_pairs(marked).write.parquet(f"{where}/tokens")
     tokens = spark.read.parquet(f"{where}/tokens")
-    model = fit(spark, tokens.where("training"), where)
+    model = fit(spark, tokens, where)
+    distinct = spark.read.parquet(f"{where}/pair-counts").select("before", "word")
     add_one = (F.col("count") + 1) / F.lit(float(model.total + model.kinds + 1))
     return (
-        model.chances(tokens)
+        tokens.join(model.chances(distinct), ["before", "word"])
         .groupBy("doc_id", "training")
         .agg(
-            F.sum("times").alias("n_tokens"),
-            F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+            F.count("*").alias("n_tokens"),
+            F.count_if(F.col("count") > 0).alias("n_known"),
             F.lit(model.total).cast("long").alias("train_tokens"),
-            F.sum(F.col("times") * F.log10(add_one)).alias("base_score"),
-            F.sum(F.col("times") * F.log10("chance")).alias("score"),
+            F.sum(F.log10(add_one)).alias("base_score"),
+            F.sum(F.log10("chance")).alias("score"),
         )
     )
 
