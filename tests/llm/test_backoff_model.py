@@ -16,14 +16,33 @@ def test_chances_after_each_word_add_up_to_one(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     texts = [" ".join(rng.choices(letters, [1 / (i + 1) for i in range(26)], k=rng.randrange(30))) for _ in range(120)]
     texts += ["only then"] * 20 + [None, ""]
-    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")
-    tokens = backoff_model.word_pairs(docs)
-    model = backoff_model.fit(spark, tokens, new_run_dir(spark, "test"))
-    words = model.words.select("word").union(spark.range(7, 8))
-    before = tokens.select("before").distinct().union(spark.range(7, 8).toDF("before"))
-    rows = model.chances(before.join(F.broadcast(words))).groupBy("before").agg(F.sum("chance").alias("all"), F.min("chance").alias("least"))
-    for r in rows.collect():
-        assert r["all"] == pytest.approx(1) and r.least > 0
+    words = sorted({w for t in texts for w in (t or "").split()}) + ["never-seen"]
+    asked = ["", *(f"{a} {b}" for a in words for b in words)]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    learnt = F.col("doc_id") < len(texts)
+    rows = backoff_model.score_tokens(spark, docs, learnt).where(~F.col("training")).collect()
+    after: dict[str, dict] = {}
+    for r in rows:
+        tokens = [*asked[r.doc_id - len(texts)].split(), "</s>"]
+        for before, word, chance in zip(["<s>", *tokens[:-1]], tokens, r.chances, strict=True):
+            after.setdefault(before, {})[word] = chance
+    assert len(after) == len(words) + 1
+    for chances in after.values():
+        assert len(chances) == len(words) + 1
+        assert sum(chances.values()) == pytest.approx(1) and min(chances.values()) > 0
+
+
+def test_many_blocks_score_as_one(spark, data_dir, monkeypatch):
+    def scores():
+        docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").repartition(3, "doc_id")
+        rows = backoff_model.score_texts(spark, docs, F.col("doc_id") % 3 != 0).collect()
+        return {r.doc_id: (r.n_known, r.base_score, r.score) for r in rows}
+
+    whole = scores()
+    monkeypatch.setattr(backoff_model, "BLOCK", 3000)
+    split = scores()
+    assert split.keys() == whole.keys()
+    assert all(split[i] == pytest.approx(whole[i]) for i in whole)
 
 
 def test_documents(spark, data_dir):
