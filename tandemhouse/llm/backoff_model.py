@@ -37,6 +37,8 @@ RELIABLE = 5
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # An odd number that spreads the hashes of preceding words over 64 bits.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Spark then removes the shuffle files of a table once it is written.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 ANSWERS = "block long, about string, range int, first binary, second binary"
 
@@ -301,7 +303,12 @@ def score_tokens(spark: SparkSession, docs: DataFrame, training: Column, with_ch
     where = new_run_dir(spark, "backoff-model")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{where}/{name}")
+        before = spark.conf.get(DROP_SHUFFLES, None)
+        spark.conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(f"{where}/{name}")
+        finally:
+            spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
         return spark.read.parquet(f"{where}/{name}")
 
     marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
