@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import OPEN_DATE, date_lit
@@ -267,49 +267,48 @@ def match_partners(
     )
 
 
+def _subsets(items: str) -> Column:
+    """All non-empty subsets of a sorted list, each in the list's order."""
+    none = F.array(F.array().cast("array<string>"))
+    every = F.aggregate(
+        items, none, lambda found, x: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(x))))
+    )
+    return F.filter(every, lambda s: F.size(s) > 0)
+
+
 def candidate_counts(dim: DataFrame) -> DataFrame:
     """Exact number of partner candidates per current member.
 
-    Candidacy depends only on a member's pair of language sets (its
-    *signature*), and there are far fewer signatures than members. The
-    compatible signature pairs are found through an equi-join on language
-    pairs, each signature's candidates are summed over the member counts of
-    its compatible signatures, and a member compatible with itself (who
-    practises one of its own native languages) is subtracted once. No pair
-    of members is ever materialised.
+    Members are counted for every set of languages they speak together with
+    every set they practise. Adding and subtracting those counts over the
+    sets a member looks for (inclusion and exclusion) gives how many members
+    share at least one language each way, so neither members nor their
+    combinations of languages are ever paired. A member lists a few
+    languages; each further one doubles that member's sets. Who practises one
+    of its own native languages is its own candidate and is subtracted.
     """
     langs = _language_profiles(member_profiles(dim)).select(
         "user_id", "country",
         F.array_sort("native").alias("native"),
         F.array_sort("practicing").alias("practicing"),
     )
-    sigs = langs.groupBy("native", "practicing").agg(F.count(F.lit(1)).alias("n"))
-    offers = sigs.select(
-        F.col("native").alias("n2"), F.col("practicing").alias("p2"), "n",
-        F.explode("native").alias("a"), F.col("practicing"),
-    ).select("n2", "p2", "n", "a", F.explode("practicing").alias("b"))
-    wants = sigs.select(
-        F.col("native").alias("n1"), F.col("practicing").alias("p1"),
-        F.explode("practicing").alias("a"), F.col("native"),
-    ).select("n1", "p1", "a", F.explode("native").alias("b"))
-    compatible = (
-        wants.join(offers, ["a", "b"])
-        .select("n1", "p1", "n2", "p2", "n")
-        .distinct()
+    combos = langs.groupBy("native", "practicing").agg(F.count(F.lit(1)).alias("n"))
+    offers = (
+        combos.select(F.explode(_subsets("native")).alias("a"), "practicing", "n")
+        .select("a", F.explode(_subsets("practicing")).alias("b"), "n")
+        .groupBy("a", "b").agg(F.sum("n").alias("offering"))
     )
-    per_sig = compatible.groupBy("n1", "p1").agg(F.sum("n").alias("total"))
-    self_match = F.size(F.array_intersect("native", "practicing")) > 0
-    return langs.join(
-        per_sig,
-        (langs["native"] == per_sig["n1"]) & (langs["practicing"] == per_sig["p1"]),
-        "left",
-    ).select(
-        "user_id",
-        "country",
-        (
-            F.coalesce(F.col("total"), F.lit(0))
-            - F.when(self_match, F.lit(1)).otherwise(F.lit(0))
-        ).cast("bigint").alias("candidates"),
+    wants = combos.select(
+        "native", "practicing", F.explode(_subsets("practicing")).alias("a")
+    ).select("native", "practicing", "a", F.explode(_subsets("native")).alias("b"))
+    sign = F.when((F.size("a") + F.size("b")) % 2 == 0, 1).otherwise(-1)
+    totals = wants.join(offers, ["a", "b"]).groupBy("native", "practicing").agg(
+        F.sum(sign * F.col("offering")).alias("total")
+    )
+    self_match = F.arrays_overlap("native", "practicing").cast("int")
+    return langs.join(totals, ["native", "practicing"], "left").select(
+        "user_id", "country",
+        (F.coalesce("total", F.lit(0)) - self_match).cast("bigint").alias("candidates"),
     )
 
 
@@ -323,8 +322,8 @@ def reciprocal_pair_counts(dim: DataFrame) -> DataFrame:
 
 
 def approx_candidate_counts(dim: DataFrame) -> DataFrame:
-    """Candidates per member; the exact count, which the signature method
-    makes as cheap as an estimate."""
+    """Candidates per member; the exact count, which is as cheap as an
+    estimate here."""
     return (
         candidate_counts(dim)
         .filter(F.col("candidates") > 0)
@@ -332,6 +331,69 @@ def approx_candidate_counts(dim: DataFrame) -> DataFrame:
     )
 
 
+def language_demand_history(dim: DataFrame, last_day: str | dt.date) -> DataFrame:
+    """Per day up to ``last_day`` and language: members who practise it
+    (``learners``) and who speak it (``natives``), and how many learners
+    ``started`` or ``stopped`` that day.
+
+    A member's versions are merged into spans of days on which it has the
+    language, so overlapping or adjoining versions count once and a reordered
+    list changes nothing. Only the first day of a span and the day after it
+    change a count; running sums over those days give the rest.
+    """
+    last = date_lit(last_day)
+    versions = dim.filter(
+        F.col("user_id").isNotNull()
+        & (F.col("effective_date") <= F.least("expiration_date", last))
+    )
+    lists = F.array(
+        F.struct(F.lit(True).alias("learns"), language_items("practicing_language").alias("items")),
+        F.struct(F.lit(False).alias("learns"), language_items("native_language").alias("items")),
+    )
+    held = versions.select(
+        "user_id", F.col("effective_date").alias("start"),
+        F.least("expiration_date", last).alias("end"), F.explode(lists).alias("l"),
+    ).select("user_id", "start", "end", "l.learns", F.explode("l.items").alias("language"))
+
+    # One member's versions with one language.
+    own = Window.partitionBy("user_id", "learns", "language").orderBy("start", "end")
+    before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > F.date_add(before, 1), F.lit(True)).cast("int")
+    spans = (
+        held.withColumn("opens", opens)
+        .withColumn("span", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_id", "learns", "language", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    changes = spans.select(
+        "language", "learns",
+        F.explode(F.array(
+            F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("change")),
+        )).alias("c"),
+    ).select("language", "learns", "c.day", "c.change").filter(F.col("day") <= last)
+    daily = changes.groupBy("language", "day").agg(
+        F.count_if(F.col("learns") & (F.col("change") > 0)).alias("started"),
+        F.count_if(F.col("learns") & (F.col("change") < 0)).alias("stopped"),
+        F.sum(F.when(~F.col("learns"), F.col("change")).otherwise(0)).alias("native_change"),
+    )
+    # At most one row per calendar day in each language.
+    w = Window.partitionBy("language").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(w), 1), last)
+    levels = daily.select(
+        "language", "started", "stopped", F.col("day").alias("changed"), until.alias("until"),
+        F.sum(F.col("started") - F.col("stopped")).over(w).alias("learners"),
+        F.sum("native_change").over(w).alias("natives"),
+    )
+    days = levels.withColumn("day", F.explode(F.sequence("changed", "until")))
+    changed = F.col("day") == F.col("changed")
+    return days.select(
+        "day", "language", "learners", "natives",
+        F.when(changed, F.col("started")).otherwise(0).alias("started"),
+        F.when(changed, F.col("stopped")).otherwise(0).alias("stopped"),
+    ).filter("learners > 0 or natives > 0 or started > 0 or stopped > 0")
+
+
 # ---------------------------------------------------------------- integrity
 
 

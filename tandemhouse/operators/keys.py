@@ -10,10 +10,9 @@ running offsets, and those offsets are broadcast back. The result equals the
 global rank for any partitioning, as long as the ordering key is unique.
 
 Range bounds come from sampling, and two evaluations of the same range
-partitioning may sample differently. With more than one range the ranged
-rows are therefore checkpointed once (to the session's reliable checkpoint
-folder) so the counts and the positions are read from the same rows; a
-single range needs no sampling.
+partitioning may sample differently. The ranged rows are therefore
+checkpointed once (to the session's reliable checkpoint folder) so the counts
+and the positions are read from the same rows.
 """
 
 from __future__ import annotations
@@ -26,8 +25,7 @@ from tandemhouse.sources.workspace import checkpoint_root
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
-# Up to this many rows are ranked in one task, which needs no sampling
-# pass; larger inputs are ranked in parallel ranges of about this size.
+# Rows are ranked in parallel ranges of about this size.
 ROWS_PER_KEY_RANGE = 1_000_000
 
 
@@ -54,9 +52,8 @@ def dense_keys(
         .withColumn("_range", F.shiftright(F.col("_mid"), _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK)))
     )
-    if n > 1:
-        checkpoint_root(spark)
-        ranged = ranged.checkpoint(eager=True)
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import as_date, date_lit
@@ -61,18 +61,21 @@ def parse_profiles(feed: DataFrame) -> DataFrame:
     return type_profiles(latest_exports(feed)).select(*PROFILE_COLUMNS)
 
 
-def reject_bad_rows(feed: DataFrame) -> DataFrame:
-    """Rows of the authoritative exports that cannot be loaded, with a reason."""
-    rows = latest_exports(feed)
-    uid = parse_user_id("user_id")
+def reject_reason() -> Column:
+    """Why a text row cannot be loaded, NULL if it can."""
     login_text = strip_outer("last_login")
-    reason = (
-        F.when(uid.isNull(), F.lit("bad_user_id"))
+    return (
+        F.when(parse_user_id("user_id").isNull(), F.lit("bad_user_id"))
         .when(F.col("last_login").isNull() | (login_text == ""), F.lit("no_last_login"))
         .when(parse_last_login("last_login").isNull(), F.lit("bad_last_login"))
     )
+
+
+def reject_bad_rows(feed: DataFrame) -> DataFrame:
+    """Rows of the authoritative exports that cannot be loaded, with a reason."""
     return (
-        rows.select("feed_date", "user_id", "last_login", reason.alias("reason"))
+        latest_exports(feed)
+        .select("feed_date", "user_id", "last_login", reject_reason().alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 

@@ -53,21 +53,18 @@ def load_csv_files(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     user_id or last_login does not type, with a reason (quarantine)."""
     text = csv_feed.read_feed_csv(spark, paths)
     typed = type_loaded_rows(text)
-    uid = parse_user_id("user_id")
-    reason = (
-        F.when(uid.isNull(), F.lit("bad_user_id"))
-        .when(F.col("last_login").isNull(), F.lit("no_last_login"))
-        .when(parse_last_login("last_login").isNull(), F.lit("bad_last_login"))
-    )
     rejects = text.select(
-        "feed_date", "path", "user_id", "last_login", reason.alias("reason")
+        "feed_date", "path", "user_id", "last_login", staging.reject_reason().alias("reason")
     ).filter(F.col("reason").isNotNull())
     return typed, rejects
 
 
-def load_feed_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export the authoritative feed, then bulk-load the files back."""
-    typed, _rejects = load_csv_files(spark, export_feed(spark, root))
+def load_feed_csv(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Export the authoritative feed, then bulk-load the files back. Records
+    that do not type are kept with their reason as a table at ``quarantine``
+    (a new run folder when None)."""
+    typed, rejects = load_csv_files(spark, export_feed(spark, root))
+    rejects.write.mode("errorifexists").parquet(quarantine or new_run_dir(spark, "feed-csv-rejects"))
     return typed
 
 

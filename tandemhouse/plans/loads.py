@@ -58,14 +58,15 @@ def stage_feed(spark: SparkSession, feed: DataFrame, location: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def open_run(spark: SparkSession, root: str, location: str | None, job: str) -> Warehouse:
+def open_run(spark: SparkSession, root: str | None, location: str | None, job: str) -> Warehouse:
     """A warehouse at ``location`` (a new run folder when None) that adopts
     the tables under ``root`` as its starting state when it has no commit.
-    On a new site, where they do not exist, it starts with empty ones."""
+    On a new site, where they do not exist or ``root`` is None, it starts
+    with empty ones."""
     location = location or new_run_dir(spark, job)
     wh = Warehouse(spark, location)
     if wh.is_empty():
-        paths = [t.table_path(root, t.DIMENSION), t.table_path(root, t.FACT)]
+        paths = [t.table_path(root or location, name) for name in (t.DIMENSION, t.FACT)]
         for n, table in enumerate(open_tables(spark, *paths)):
             if not table.inputFiles():
                 paths[n] = f"{location}/initial-{uuid.uuid4().hex[:12]}"
@@ -354,6 +355,15 @@ def backfill_facts(spark: SparkSession, root: str, location: str | None = None)
     return backfill(spark, root, location).facts()
 
 
+def first_warehouse_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Set up the warehouse of a new site: create its dimension and fact and
+    load every available export in order, whatever tables ``root`` has."""
+    wh = open_run(spark, None, location, "first-load")
+    work = f"{wh.location}/work-{wh.begin()}"
+    apply_days(wh, stage_feed(spark, t.feed(spark, root), work), work)
+    return wh.dimension()
+
+
 def rewind_warehouse(spark: SparkSession, root: str, load_date=MID_HISTORY_DAY,
                      location: str | None = None) -> DataFrame:
     wh = open_run(spark, root, location, "rewind")

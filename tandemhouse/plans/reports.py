@@ -126,3 +126,7 @@ def reconcile_current_profiles(spark: SparkSession, root: str) -> DataFrame:
 def login_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive login days per member, to follow retention."""
     return analytics.login_streaks(t.facts(spark, root), t.dimension(spark, root))
+
+
+def language_demand_history(spark: SparkSession, root: str, last_day=LAST_HISTORY_DAY) -> DataFrame:
+    return analytics.language_demand_history(t.dimension(spark, root), last_day)

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import FEED_SCHEMA, d
+from tandemhouse.operators import staging
+from tandemhouse.plans import files
 from tandemhouse.plans.files import load_csv_files
 from tandemhouse.sources import csv_feed
+from tandemhouse.sources import tables as t
 
 # Made-up export rows for the test.
 FEED_CSV = (
@@ -133,3 +136,15 @@ def test_large_export_can_spread_over_files(spark, run_dir):
     csv_feed.write_dated_csv(feed, run_dir, files_per_date=4)
     files = csv_feed.exported_files(spark, run_dir).collect()
     assert 1 < len(files) <= 4 and sum(f.records for f in files) == 200
+
+
+def test_feed_load_keeps_rejects(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.001"
+    typed = files.load_feed_csv(spark, root, f"{run_dir}/rejects")
+    kept = spark.read.parquet(f"{run_dir}/rejects")
+    want = staging.reject_bad_rows(t.feed(spark, root))
+    columns = ["feed_date", "user_id", "last_login", "reason"]
+    empty_as_null = [F.nullif(c, F.lit("")).alias(c) if c in ("user_id", "last_login") else F.col(c) for c in columns]
+    got, want = (sorted(map(str, df.select(*empty_as_null).collect())) for df in (kept, want))
+    assert got == want and got
+    assert len(got) == typed.filter("user_id is null or last_login is null").count()

@@ -94,3 +94,27 @@ def test_first_load_on_a_new_site(spark, data_dir, tmp_path):
     rows = made.select("id", "user_id", "is_current").collect()
     assert rows and sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
     assert all(r.is_current for r in rows)
+
+
+def test_first_load_gives_gapless_histories(spark, data_dir, run_dir):
+    """Against a walk over each member's days, whatever tables exist."""
+    root = f"{data_dir}/sf0.001"
+    tracked = ["name", "country", "native_language", "practicing_language"]
+    profiles = staging.parse_profiles(t.feed(spark, root)).filter("last_login = date_sub(feed_date, 1)")
+    days = staging.dedupe_rows(profiles.filter("user_id is not null"))
+    want, opened = [], {}
+    for r in sorted(days.collect(), key=lambda r: (r.last_login, r.user_id)):
+        values = tuple(r[c] or "" for c in tracked)
+        if opened.get(r.user_id) != values:
+            opened[r.user_id] = values
+            want.append((len(want) + 1, r.user_id, *values, r.last_login))
+    made = loads.first_warehouse_load(spark, root, run_dir)
+    got = made.select("id", "user_id", *tracked, "effective_date").orderBy("id").collect()
+    assert [tuple(r) for r in got] == want
+    ends = {}
+    for r in made.orderBy("user_id", "effective_date").collect():
+        if r.user_id in ends:
+            assert (r.effective_date - ends[r.user_id]).days == 1
+        ends[r.user_id] = r.expiration_date
+    assert set(ends.values()) == {d("9999-12-31")}
+    assert loads.open_run(spark, None, run_dir, "test").facts().count() > 0

@@ -33,3 +33,42 @@ def test_login_streaks_match_brute_force(spark, data_dir):
     owners = {r.id: r.user_id for r in dim.collect()}
     want = brute_force_streaks([(r.id, r.login_date) for r in fct.collect()], owners)
     assert got == want
+
+
+def items(text):
+    return {x for x in (text or "").split(",") if x}
+
+
+def test_candidate_counts_match_all_pairs(spark, data_dir):
+    dim = t.dimension(spark, f"{data_dir}/sf0.01")
+    profiles = {
+        r.user_id: (items(r.native_language), items(r.practicing_language))
+        for r in analytics.member_profiles(dim).collect()
+    }
+    got = {r.user_id: r.candidates for r in analytics.candidate_counts(dim).collect()}
+    assert got == {
+        u: sum(bool(n & q and p & m) for v, (m, q) in profiles.items() if v != u)
+        for u, (n, p) in profiles.items()
+    }
+
+
+def test_language_demand_matches_daily_sets(spark, data_dir):
+    dim = t.dimension(spark, f"{data_dir}/sf0.001")
+    last = dt.date(2024, 2, 29)
+    learners, natives = defaultdict(set), defaultdict(set)
+    for r in dim.filter("user_id is not null").collect():
+        day = r.effective_date
+        while day <= min(r.expiration_date, last):
+            for language in items(r.practicing_language):
+                learners[day, language].add(r.user_id)
+            for language in items(r.native_language):
+                natives[day, language].add(r.user_id)
+            day += dt.timedelta(days=1)
+    one = dt.timedelta(days=1)
+    want = {}
+    for day, language in {*learners, *natives, *((d + one, x) for d, x in learners if d < last)}:
+        now, before = learners.get((day, language), set()), learners.get((day - one, language), set())
+        want[day, language] = (len(now), len(natives.get((day, language), ())), len(now - before), len(before - now))
+    rows = analytics.language_demand_history(dim, last).collect()
+    assert {(r.day, r.language): tuple(r)[2:] for r in rows} == {k: v for k, v in want.items() if any(v)}
+    assert len(rows) == len({(r.day, r.language) for r in rows}) > 0
