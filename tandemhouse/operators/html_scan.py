@@ -254,6 +254,7 @@ OPTIONS_SCHEMA = (
     "text:string, value:string>>"
 )
 LINKS_SCHEMA = "page_id bigint, next_url string"
+ENDS_SCHEMA = "page_id bigint, last_login string, next_url string"
 
 
 def scan_rows(batches):
@@ -291,3 +292,19 @@ def scan_links(batches):
             [pa.array(ids, pa.int64()), pa.array(links, pa.string())],
             names=["page_id", "next_url"],
         )
+
+
+def scan_page_ends(batches):
+    """``mapInArrow`` body: (page_id, url, html) batches to the login text of
+    each page's last result row and its next link, from one parse."""
+    for batch in batches:
+        logins, links = [], []
+        for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
+            root = parse_html(html)
+            rows = result_rows(root)
+            logins.append(next(iter(rows[-1]["login_texts"]), None) if rows else None)
+            links.append(next_href(root, url))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), pa.array(logins, pa.string()), pa.array(links, pa.string())],
+            names=["page_id", "last_login", "next_url"],
+        )

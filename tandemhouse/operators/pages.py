@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import local_date
-from tandemhouse.functions.parsing import parse_last_login
+from tandemhouse.functions.parsing import parse_last_login, parse_user_id
 from tandemhouse.functions.text import normalize_space, strip_outer
 from tandemhouse.operators import html_scan
 
@@ -101,8 +101,9 @@ def extract_profiles(pages: DataFrame) -> DataFrame:
 
 def select_options(pages: DataFrame) -> DataFrame:
     """Country and sort choices of search form pages; for a label repeated
-    in one select, the last option wins."""
-    raw = spread_for_parsing(ok_pages(pages).select("page_id", "html")).mapInArrow(
+    in one select, the last option wins. Only pages with a select are parsed."""
+    forms = ok_pages(pages).filter(F.lower("html").contains("<select"))
+    raw = spread_for_parsing(forms.select("page_id", "html")).mapInArrow(
         html_scan.scan_options, html_scan.OPTIONS_SCHEMA
     )
     opts = raw.select("page_id", F.explode("options").alias("o")).select("page_id", "o.*")
@@ -158,30 +159,41 @@ def search_urls(options: DataFrame, pages: DataFrame, rows_per_page: int = 250)
     )
 
 
-def _query_value(key: str):
+def _query_value(key: str, url: str = "url"):
     """First non-blank, URL-decoded value of a query parameter (the way
     ``parse_qs`` reads a query: blank values are ignored)."""
-    query = F.try_parse_url(F.col("url"), F.lit("QUERY"))
+    query = F.try_parse_url(F.col(url), F.lit("QUERY"))
     raw = F.regexp_extract_all(query, F.lit(f"(?:^|&){key}=([^&]*)"), F.lit(1))
     values = F.filter(F.transform(raw, lambda v: F.try_url_decode(v)), lambda v: v != F.lit(""))
     return F.try_element_at(values, F.lit(1))
 
 
-def annotate_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Country, page number and page size of each result page, read from
-    its URL; the country name comes from the lookup, else 'undefined'."""
+def _page_number(url: str):
+    """Number of a result page by its URL: 1 if absent, NULL if no number."""
+    text = _query_value("Cnt", url)
+    return F.when(text.isNull(), 1).otherwise(text.try_cast("int"))
+
+
+def page_places(pages: DataFrame) -> DataFrame:
+    """Country id, page number and page size of each result page, read from
+    its URL."""
     path = F.try_parse_url(F.col("url"), F.lit("PATH"))
     query = F.try_parse_url(F.col("url"), F.lit("QUERY"))
     results = ok_pages(pages).filter(
         path.endswith("search.asp") & query.isNotNull() & (query != "")
     )
-    annotated = results.select(
+    return results.select(
         "page_id",
         _query_value("selCountry").try_cast("int").alias("country_id"),
-        F.coalesce(_query_value("Cnt").try_cast("int"), F.when(_query_value("Cnt").isNull(), F.lit(1))).alias("page_no"),
+        _page_number("url").alias("page_no"),
         _query_value("nRows").try_cast("int").alias("n_rows"),
     )
-    return annotated.join(lookup, "country_id", "left").select(
+
+
+def annotate_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The place of each result page with its country's name from the
+    lookup, else 'undefined'."""
+    return page_places(pages).join(lookup, "country_id", "left").select(
         "page_id", "country_id", F.coalesce(F.col("country"), F.lit("undefined")).alias("country"),
         "page_no", "n_rows",
     )
@@ -196,44 +208,50 @@ def next_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _last_rows(profiles: DataFrame) -> DataFrame:
-    """Per page, the login date (parsed) of its last result row."""
+def page_ends(pages: DataFrame) -> DataFrame:
+    """Per complete page, the login date of its last result row and the link
+    a crawler would follow (each NULL if there is none)."""
+    return (
+        spread_for_parsing(complete_pages(pages).select("page_id", "url", "html"))
+        .mapInArrow(html_scan.scan_page_ends, html_scan.ENDS_SCHEMA)
+        .select("page_id", parse_last_login("last_login").alias("last_date"), "next_url")
+    )
+
+
+def last_rows(profiles: DataFrame) -> DataFrame:
+    """The login dates of :func:`page_ends`, from profiles already extracted."""
     last = F.max(F.struct("row_pos", "last_login")).alias("_l")
     return profiles.groupBy("page_id").agg(last).select(
         "page_id", parse_last_login(F.col("_l.last_login")).alias("last_date")
     )
 
 
-def next_frontier(
-    pages: DataFrame, profiles: DataFrame, annotated: DataFrame, links: DataFrame
-) -> DataFrame:
+def next_frontier(pages: DataFrame) -> DataFrame:
     """Pages still to fetch: a page continues while its last row's login is
     on or after its cutoff (fetch day in the scheduler's zone minus 2)."""
     cutoff = pages.select("page_id", F.date_sub(local_date("fetched_at"), 2).alias("cutoff"))
-    cont = _last_rows(profiles).join(cutoff, "page_id").filter(
-        F.col("last_date") >= F.col("cutoff")
-    )
+    ends = page_ends(pages).filter("last_date is not null and next_url is not null")
+    cont = ends.join(cutoff, "page_id").filter(F.col("last_date") >= F.col("cutoff"))
     fetched = pages.select(F.col("url").alias("next_url")).distinct()
     return (
-        cont.join(links, "page_id")
-        .join(annotated.select("page_id", "country_id"), "page_id", "left")
+        cont.join(page_places(pages).select("page_id", "country_id"), "page_id", "left")
         .join(fetched, "next_url", "left_anti")
         .select("page_id", "country_id", "next_url")
     )
 
 
-def pages_until_cutoff(pages: DataFrame, profiles: DataFrame, annotated: DataFrame) -> DataFrame:
+def pages_until_cutoff(pages: DataFrame, last: DataFrame) -> DataFrame:
     """Per crawl day and country, the result pages up to and including the
     first whose last row crosses the cutoff (only the latest fetch of each
-    URL within a crawl counts)."""
+    URL within a crawl counts). ``last`` has the login date of each page's
+    last row, as :func:`page_ends` gives it."""
     fetched = pages.select(
         "page_id", "url", "fetched_at", local_date("fetched_at").alias("crawl_date")
     )
-    ann = annotated.join(fetched, "page_id")
+    ann = page_places(pages).join(fetched, "page_id")
     latest = ann.groupBy("crawl_date", "url").agg(F.max("fetched_at").alias("fetched_at"))
     ann = ann.join(latest, ["crawl_date", "url", "fetched_at"], "left_semi")
-    last = _last_rows(profiles)
-    ann = ann.join(last, "page_id", "left").withColumn(
+    ann = ann.join(last.select("page_id", "last_date"), "page_id", "left").withColumn(
         "crosses",
         F.coalesce(F.col("last_date") < F.date_sub("crawl_date", 2), F.lit(True)),
     )
@@ -247,6 +265,55 @@ def pages_until_cutoff(pages: DataFrame, profiles: DataFrame, annotated: DataFra
     ).select("page_id", "crawl_date", "country_id", "page_no", "crosses")
 
 
+def crawl_coverage(pages: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per crawl day and country, how far the crawler got: ``cutoff`` (members
+    there no longer logged in lately), ``end`` (no further page), ``stopped``
+    or ``missing``; the unbroken run of pages from the first, and the distinct
+    members on them."""
+    ends = page_ends(pages)
+    fetched = pages.select("page_id", "fetched_at")
+    latest = F.max(F.struct("fetched_at", "page_id")).alias("latest")
+    crawl = ["crawl_date", "country_id"]
+    numbered = (
+        pages_until_cutoff(pages, ends).filter("page_no >= 1").join(fetched, "page_id")
+        .groupBy(*crawl, "page_no").agg(latest)
+        .select(*crawl, "page_no", F.col("latest.page_id").alias("page_id"))
+    )
+    # The pages of one crawl of a country; without a gap, number and rank agree.
+    w = Window.partitionBy(*crawl).orderBy("page_no")
+    unbroken = numbered.withColumn("rank", F.row_number().over(w)).filter("page_no = rank").drop("rank")
+
+    listed = extract_profiles(pages.join(unbroken, "page_id", "left_semi"))
+    members = (
+        unbroken.join(listed.select("page_id", parse_user_id("user_id").alias("member")), "page_id")
+        .groupBy(*crawl).agg(F.count_distinct("member").alias("members"))
+    )
+    further = F.coalesce(_page_number("next_url") > F.col("page_no"), F.lit(True))
+    status = (
+        F.when(F.col("last_date") < F.date_sub("crawl_date", 2), "cutoff")
+        .when(F.col("complete") & (F.col("next_url").isNull() | ~further), "end")
+        .otherwise("stopped")
+    )
+    reached = (
+        unbroken.groupBy(*crawl).agg(F.max(F.struct("page_no", "page_id")).alias("last"))
+        .select(*crawl, "last.*")
+        .join(ends.withColumn("complete", F.lit(True)), "page_id", "left")
+        .withColumn("complete", F.coalesce("complete", F.lit(False)))
+        .select(*crawl, "page_no", status.alias("status"))
+    )
+    # One date per day of crawling reaches the driver.
+    dates = [r[0] for r in pages.select(local_date("fetched_at")).distinct().collect()]
+    days = F.array(*map(F.lit, dates)).cast("array<date>")
+    return (
+        lookup.withColumn("crawl_date", F.explode(days))
+        .join(reached, crawl, "left").join(members, crawl, "left")
+        .select(
+            *crawl, "country", F.coalesce("status", F.lit("missing")).alias("status"),
+            F.coalesce("page_no", F.lit(0)).alias("pages"), F.coalesce("members", F.lit(0)).alias("members"),
+        )
+    )
+
+
 def extraction_errors(profiles: DataFrame) -> DataFrame:
     return (
         profiles.filter(F.col("error").isNotNull())

@@ -43,20 +43,16 @@ def next_link(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_frontier(spark: SparkSession, root: str) -> DataFrame:
-    fetched = t.pages(spark, root)
-    return pg.next_frontier(
-        fetched,
-        pg.extract_profiles(fetched),
-        pg.annotate_pages(fetched, _lookup(spark, root)),
-        pg.next_links(fetched),
-    )
+    return pg.next_frontier(t.pages(spark, root))
 
 
 def pages_until_cutoff(spark: SparkSession, root: str) -> DataFrame:
     fetched = t.pages(spark, root)
-    return pg.pages_until_cutoff(
-        fetched, pg.extract_profiles(fetched), pg.annotate_pages(fetched, _lookup(spark, root))
-    )
+    return pg.pages_until_cutoff(fetched, pg.page_ends(fetched))
+
+
+def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return pg.crawl_coverage(t.pages(spark, root), _lookup(spark, root))
 
 
 def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +78,7 @@ def crawl_feed_rows(spark: SparkSession, root: str, location: str) -> DataFrame:
     extracted_path = f"{location}/extracted"
     pg.extract_profiles(fetched).write.mode("errorifexists").parquet(extracted_path)
     profiles = spark.read.parquet(extracted_path)
-    kept = pg.pages_until_cutoff(fetched, profiles, pg.annotate_pages(fetched, _lookup(spark, root)))
+    kept = pg.pages_until_cutoff(fetched, pg.last_rows(profiles))
     return pg.crawl_rows(kept, profiles), kept, profiles
 
 

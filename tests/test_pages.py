@@ -146,9 +146,7 @@ def test_frontier_cutoff(spark, fetched_day, continues):
     # Fetched at 09:00 in the scheduler's zone, so the cutoff is that day minus two.
     rows = [(1, URL, dt.datetime(2022, 7, fetched_day, 1, 0), 200, page(ROW))]
     fetched = spark.createDataFrame(rows, PAGE_SCHEMA)
-    profiles = pg.extract_profiles(fetched)
-    annotated = pg.annotate_pages(fetched, pg.country_lookup(pg.select_options(fetched), fetched))
-    frontier = pg.next_frontier(fetched, profiles, annotated, pg.next_links(fetched)).collect()
+    frontier = pg.next_frontier(fetched).collect()
     assert bool(frontier) == continues
 
 
@@ -165,11 +163,35 @@ def test_pages_until_cutoff_keeps_first_crossing_page(spark):
         (url(2), with_login("July 3, 2022")),
         (url(3), with_login("July 2, 2022")),
     )
-    profiles = pg.extract_profiles(fetched)
-    annotated = pg.annotate_pages(fetched, pg.country_lookup(pg.select_options(fetched), fetched))
-    kept = {(r.page_no, r.crosses) for r in pg.pages_until_cutoff(fetched, profiles, annotated).collect()}
-    assert kept == {(1, False), (2, True)}
-    assert all(r.crawl_date == d("2022-07-06") for r in pg.pages_until_cutoff(fetched, profiles, annotated).collect())
+    for last in (pg.page_ends(fetched), pg.last_rows(pg.extract_profiles(fetched))):
+        kept = pg.pages_until_cutoff(fetched, last).collect()
+        assert {(r.page_no, r.crosses) for r in kept} == {(1, False), (2, True)}
+        assert all(r.crawl_date == d("2022-07-06") for r in kept)
+
+
+@pytest.mark.parametrize(
+    "logins, arrow_to, status, pages, members",
+    [
+        # Page number to the login on it, all one member.
+        ({1: "July 5, 2022", 2: "July 3, 2022", 3: "July 2, 2022"}, 9, "cutoff", 2, 1),
+        ({1: "July 5, 2022", 2: "July 5, 2022"}, 1, "end", 2, 1),
+        ({1: "July 5, 2022", 2: "July 5, 2022"}, None, "end", 2, 1),
+        ({1: "July 5, 2022", 2: "July 5, 2022"}, 3, "stopped", 2, 1),
+        ({1: "July 5, 2022", 3: "July 5, 2022"}, 4, "stopped", 1, 1),
+        ({2: "July 5, 2022"}, 3, "missing", 0, 0),
+    ],
+)
+def test_crawl_coverage(spark, logins, arrow_to, status, pages, members):
+    url = "https://example.org/search.asp?selCountry=11&nRows=250&Cnt="
+    arrows = f'<a class="PageArrow" href="search.asp?selCountry=11&amp;Cnt={arrow_to}">Go</a>' if arrow_to else ""
+    results = [(f"{url}{n}", page(ROW.replace("July 4, 2022", text), arrows)) for n, text in logins.items()]
+    fetched = frame(spark, ("https://example.org/search.asp", FORM), *results)
+    lookup = pg.country_lookup(pg.select_options(fetched), fetched)
+    rows = {r.country: tuple(r) for r in pg.crawl_coverage(fetched, lookup).collect()}
+    assert rows == {
+        "France": (d("2022-07-06"), 11, "France", status, pages, members),
+        "Japan": (d("2022-07-06"), 12, "Japan", "missing", 0, 0),
+    }
 
 
 @pytest.mark.parametrize(
