@@ -15,7 +15,7 @@ from tandemhouse.llm.bpe import encode_texts, read_tokenizer
 from tandemhouse.llm.line_dedup import without_repeated_lines
 from tandemhouse.llm.mixing import Mix
 from tandemhouse.llm.quality import ACCEPT, score_quality
-from tandemhouse.llm.simhash import near_duplicate_groups
+from tandemhouse.llm.simhash import without_near_duplicates
 from tandemhouse.sources.workspace import new_run_dir
 
 
@@ -32,11 +32,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(spark, docs)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each near-duplicate group;
+    documents without an id are told apart by their texts."""
+    return without_near_duplicates(spark, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

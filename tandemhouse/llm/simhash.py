@@ -131,17 +131,47 @@ def near_duplicate_groups(
     where = f"{new_run_dir(spark, 'simhash')}/fingerprints"
     fingerprints(docs, id_col, text_col, shingle_words).write.parquet(where)
     marked = spark.read.parquet(where)
-    first = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(spark, similar_links(first.select("bits"), max_bits))
-    rooted = first.join(roots, first["bits"] == roots["node"], "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
+    rooted = _rooted(spark, marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), max_bits)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(least, "root").select("bits", "component_id"), "bits").select(
         "doc_id", "bits", "component_id"
     )
 
 
+def _rooted(spark: SparkSession, first: DataFrame, max_bits: int) -> DataFrame:
+    """``first``, one row per fingerprint, with the ``root`` that names its group."""
+    roots = component_roots(spark, similar_links(first.select("bits"), max_bits))
+    return first.join(roots, first["bits"] == roots["node"], "left").select(
+        *first.columns, F.coalesce("root", "bits").alias("root")
+    )
+
+
+def without_near_duplicates(
+    spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One document of each near-duplicate group of ``docs``.
+
+    The one with the smallest ``doc_id`` stays, null ids last. A row is known
+    by its id and text together, so rows with a null or repeated id displace
+    each other only within a group.
+    """
+
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5("text").alias("hash"))
+    keyed = docs.withColumn("_key", key)
+    where = f"{new_run_dir(spark, 'simhash')}/fingerprints"
+    keyed.select("_key", F.pandas_udf(run, "long")("text").alias("bits")).write.parquet(where)
+    first = spark.read.parquet(where).groupBy("bits").agg(F.min("_key").alias("first"))
+    kept = _rooted(spark, first, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return (
+        keyed.join(kept, keyed["_key"].eqNullSafe(kept["first"]), "left_semi")
+        .dropDuplicates(["_key"])
+        .select(*docs.columns)
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint (16 hex digits) and group of every document."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
