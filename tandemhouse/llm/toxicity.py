@@ -1,18 +1,23 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
 Terms are words and word beginnings, so inflected and compound insults share
-terms. From a bounded labelled sample come the terms that mark toxic texts,
-and an inverted index of the examples that hold them. Posting lists are cut
-into blocks of neighbouring examples, each with its greatest weight: a block
-whose greatest weights cannot reach the k-th best cosine is skipped. The
-nearest examples vote, weighted by their distance, and are returned as
-evidence.
+terms. All terms of a text count, in its vector and in its length. The inverse
+document frequency of a term is scaled by how differently toxic and other
+examples use it, so a few insults are not outweighed by a long text's topic.
+
+An inverted index holds every labelled example of a bounded sample. Postings
+of common terms are laid out as blocks of neighbouring examples, each with its
+greatest weights: a block whose greatest weights cannot reach the k-th best
+cosine is skipped. The nearest examples vote, weighted by their distance, and
+are returned as evidence.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -22,13 +27,16 @@ from pyspark.sql import functions as F
 from tandemhouse.llm.labelled import hash_part, labelled_sample
 
 SAMPLE_ROWS = 16384
-MOST_TERMS = 1024
-LEAST_DOCS = 5
-LEAST_SHARE = 0.8
-BLOCK = 64
+BLOCK = 256
+COMMON = 1 / 12
+BATCH = 64
 NEIGHBOURS = 15
 TOXIC = 0.7
 STEMS = (4, 5, 6)
+# Weight of terms that both classes use alike, and pseudo-examples per term.
+NEUTRAL = 0.1
+PRIOR = 4
+MOST_EVIDENCE = 10
 
 # Lower-case letters as they are, capitals in lower case, marks as blanks.
 PLAIN = bytes(
@@ -45,9 +53,16 @@ def terms_of(word: str) -> set[str]:
     return {word, *(word[:n] + "-" for n in STEMS if len(word) >= n)}
 
 
-def toxic_terms(sample: DataFrame) -> dict[str, float]:
-    """Terms that mostly toxic examples hold, with their inverse document
-    frequency; at most ``MOST_TERMS``, the most telling first."""
+def weigh(docs: np.ndarray, toxic: np.ndarray, rows: int, share: float) -> np.ndarray:
+    """Weights of terms that ``docs`` of ``rows`` examples hold, ``toxic`` of
+    them toxic, where ``share`` of all examples are toxic."""
+    idf = np.log((1 + rows) / (1 + docs)) + 1
+    odds = (toxic + PRIOR * share) / (docs - toxic + PRIOR * (1 - share))
+    return idf * (NEUTRAL + np.abs(np.log(odds * (1 - share) / share)))
+
+
+def term_weights(sample: DataFrame) -> tuple[dict[str, float], float]:
+    """The weight of every term of the sample, and that of any other term."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -61,105 +76,171 @@ def toxic_terms(sample: DataFrame) -> dict[str, float]:
             part = [(t, n, toxic[t]) for t, n in all_docs.items()]
             yield pd.DataFrame(part, columns=["term", "docs", "toxic"])
 
-    rows = sample.count()
+    rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = (toxic + 0.5) / (rows + 1)
     found = (
         sample.select("text", "label")
         .mapInPandas(run, "term string, docs long, toxic long")
         .groupBy("term")
         .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= LEAST_SHARE * F.col("docs")))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MOST_TERMS)
-        .collect()
+        .toArrow()
     )
-    return {r.term: float(np.log((1 + rows) / (1 + r.docs)) + 1) for r in found}
+    weights = weigh(found["docs"].to_numpy(), found["toxic"].to_numpy(), rows, share)
+    return dict(zip(found["term"].to_pylist(), weights.tolist(), strict=True)), float(weigh(0, 0, rows, share))
 
 
 class Examples:
     """Labelled examples in a block-max inverted index."""
 
-    def __init__(self, idf: dict[str, float]):
-        self.idf = idf
-        self.place = {t: i for i, t in enumerate(idf)}
-        self.starts = {t[: min(STEMS)] for t in idf}
-        self.ids, self.labels, self.plain_share = np.zeros(0, np.int64), np.zeros(0), 0.5
+    def __init__(self, weights: dict[str, float], unseen: float = 0.0):
+        """``unseen`` is the weight of terms without one of their own."""
+        self.place = {t: i for i, t in enumerate(weights)}
+        self.weights = np.array(list(weights.values()), float)
+        self.unseen = unseen
+        self.ids, self.labels, self.plain_share, self.share = np.zeros(0, np.int64), np.zeros(0), 0.5, 0.5
 
     def vector(self, text: str | None) -> dict[int, float]:
-        """The text's weighted terms, of length one; empty where it has none."""
-        counts: Counter[str] = Counter()
-        first, starts = min(STEMS), self.starts
-        for word in words(text):
-            if word[:first] in starts:
-                counts.update(terms_of(word) & self.idf.keys())
-        found = {self.place[t]: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        norm = np.sqrt(sum(v * v for v in found.values()))
-        return {t: v / norm for t, v in sorted(found.items())}
-
-    def build(self, ids: list[int], labels: list[int], vectors: list[dict[int, float]]) -> None:
-        """Index the examples that have terms; the others only tell how often
-        a text without terms is toxic."""
-        plain = [y for y, v in zip(labels, vectors, strict=True) if not v]
-        self.plain_share = (sum(plain) + 0.5) / (len(plain) + 1) if labels else 0.5
+        """The text's weighted terms, by place. All its terms together have
+        length one, those that no example has too."""
+        counts: dict[int, int] = {}
+        others: dict[str, int] = {}
+        stems: dict[str, int] = {}
+        found, place = Counter(words(text)), self.place.get
+        for m in STEMS:
+            for word, n in found.items():
+                if len(word) >= m:
+                    stem = word[:m] + "-"
+                    stems[stem] = stems.get(stem, 0) + n
+        for part in (found, stems):
+            for term, n in part.items():
+                at = place(term)
+                if at is None:
+                    others[term] = others.get(term, 0) + n
+                else:
+                    counts[at] = counts.get(at, 0) + n
+        terms = np.fromiter(counts, np.int64, len(counts))
+        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[terms]
+        rest = (1 + np.log(np.fromiter(others.values(), float, len(others)))) * self.unseen
+        norm = np.sqrt(values @ values + rest @ rest)
+        return dict(zip(counts, (values / norm).tolist(), strict=True)) if counts else {}
+
+    def build(self, ids: list[int], labels: list[int], vectors: Iterable[dict[int, float]]) -> None:
+        """Index the examples; those without terms only tell how often a text
+        without terms is toxic."""
+        found = [
+            (np.fromiter(v, np.int32, len(v)), np.fromiter(v.values(), np.float32, len(v))) for v in vectors
+        ]
+        plain = [y for y, v in zip(labels, found, strict=True) if not len(v[0])]
+        self.plain_share = (sum(plain) + 0.5) / (len(plain) + 1)
+        self.share = (sum(labels) + 0.5) / (len(labels) + 1)
         # Neighbours in the index should share terms, which sharpens the bounds.
-        rows = sorted((sorted(v, key=v.get, reverse=True), i, y, v) for i, y, v in zip(ids, labels, vectors, strict=True) if v)
+        rows = sorted(
+            (v[0][np.argsort(-v[1], kind="stable")[:8]].tolist(), i, n)
+            for n, (i, v) in enumerate(zip(ids, found, strict=True))
+            if len(v[0])
+        )
         self.ids = np.array([r[1] for r in rows], np.int64)
-        self.labels = np.array([r[2] for r in rows], float)
-        self.most = np.zeros((len(self.place), -(-len(rows) // BLOCK)))
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for n, row in enumerate(rows):
-            for term, weight in row[3].items():
-                lists.setdefault((term, n // BLOCK), []).append((n % BLOCK, weight))
-                self.most[term, n // BLOCK] = max(self.most[term, n // BLOCK], weight)
-        self.lists = {
-            key: (np.array([p[0] for p in posts]), np.array([p[1] for p in posts]))
-            for key, posts in lists.items()
-        }
+        self.labels = np.array([labels[r[2]] for r in rows], float)
+        if not rows:
+            return
+        terms = np.concatenate([found[r[2]][0] for r in rows])
+        order = np.argsort(terms, kind="stable")
+        self.ends = np.cumsum(np.bincount(terms, minlength=len(self.place)))
+        self.posts = np.repeat(np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), [len(found[r[2]][0]) for r in rows])[order]
+        self.values = np.concatenate([found[r[2]][1] for r in rows])[order]
+
+    @cached_property
+    def blocks(self) -> tuple[dict[int, int], np.ndarray, np.ndarray]:
+        """Columns of the common terms, their weights by block, example and
+        column, and the greatest of each block."""
+        docs = np.diff(self.ends, prepend=0)
+        common = np.nonzero(docs > COMMON * len(self.ids))[0]
+        table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(common)), np.float32)
+        for column, term in enumerate(common):
+            own = slice(self.ends[term] - docs[term], self.ends[term])
+            table[self.posts[own], column] = self.values[own]
+        table = table.reshape(-1, BLOCK, len(common))
+        return {t: c for c, t in enumerate(common.tolist())}, table, table.max(axis=1)
 
     def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the exact ``k`` nearest examples."""
-        bounds = sum(v * self.most[t] for t, v in vector.items())
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1]:
-                break
-            sums = np.zeros(BLOCK)
+        return self.nearest_of_each([vector], k)[0]
+
+    def nearest_of_each(
+        self, vectors: list[dict[int, float]], k: int = NEIGHBOURS
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        columns, table, most = self.blocks
+        width = len(table) * BLOCK
+        sums = np.zeros((len(vectors), width), np.float32)
+        common = np.zeros((len(vectors), len(columns)), np.float32)
+        for n, vector in enumerate(vectors):
+            posts, values = [], []
             for term, value in vector.items():
-                if (term, block) in self.lists:
-                    at, weights = self.lists[term, block]
-                    sums[at] += value * weights
-            hits = np.nonzero(sums)[0]
-            rows = np.concatenate([rows, block * BLOCK + hits])
-            cosines = np.concatenate([cosines, sums[hits]])
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def judge(self, text: str | None) -> tuple[float, list[int], list[str]]:
-        """Score, the nearest examples' ids, and the terms found."""
-        vector = self.vector(text)
-        if not vector or not len(self.ids):
-            return self.plain_share, [], []
-        rows, cosines = self.nearest(vector)
-        votes = 1 / (1.05 - np.minimum(cosines, 1))
-        names = list(self.idf)
-        score = float((votes * self.labels[rows]).sum() / votes.sum())
-        return min(1.0, score), self.ids[rows].tolist(), [names[t] for t in vector]
+                column = columns.get(term)
+                if column is not None:
+                    common[n, column] = value
+                else:
+                    own = slice(self.ends[term - 1] if term else 0, self.ends[term])
+                    posts.append(self.posts[own])
+                    values.append(self.values[own] * np.float32(value))
+            if posts:
+                sums[n] = np.bincount(np.concatenate(posts), np.concatenate(values), width)
+        # The sums so far can only grow, so their k-th best is a lower bound.
+        least = np.partition(sums, -min(k, width), axis=1)[:, -min(k, width)]
+        bounds = common @ most.T + sums.reshape(len(vectors), -1, BLOCK).max(axis=2)
+        for block, weights in enumerate(table):
+            live = np.nonzero(bounds[:, block] * 1.0001 >= least)[0]
+            sums[live, block * BLOCK : (block + 1) * BLOCK] += common[live] @ weights.T
+        out = []
+        for own in sums:
+            rows = np.argpartition(-own, min(k, width) - 1)[:k]
+            rows = rows[own[rows] > 0]
+            rows = rows[np.lexsort((rows, -own[rows]))]
+            out.append((rows, own[rows].astype(float)))
+        return out
+
+    def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[str]]]:
+        """Score, the nearest examples' ids, and the weightiest terms of each text."""
+        for a in range(0, len(texts), BATCH):
+            vectors = [self.vector(t) for t in texts[a : a + BATCH]]
+            found = self.nearest_of_each(vectors) if len(self.ids) else [(np.zeros(0, int), np.zeros(0))] * len(vectors)
+            for text, vector, (rows, cosines) in zip(texts[a : a + BATCH], vectors, found, strict=True):
+                if not len(rows):
+                    yield self.share if words(text) else self.plain_share, [], []
+                    continue
+                votes = 1 / (1.05 - np.minimum(cosines, 1))
+                score = float((votes * self.labels[rows]).sum() / votes.sum())
+                top = nlargest(MOST_EVIDENCE, vector, key=vector.get)
+                yield min(1.0, score), self.ids[rows].tolist(), [self.names[t] for t in top]
+
+    @cached_property
+    def names(self) -> list[str]:
+        return list(self.place)
+
+    def __getstate__(self) -> dict:
+        """Without what each process works out itself."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("blocks", "names")}
 
 
 def fit(sample: DataFrame) -> Examples:
     """Index a bounded sample with columns ``doc_id``, ``text`` and ``label``."""
-    examples = Examples(toxic_terms(sample))
+    examples = Examples(*term_weights(sample))
+    shared = sample.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [examples.vector(t) for t in b["text"]]
-            yield pd.DataFrame(
-                {"doc_id": b["doc_id"], "label": b["label"], "terms": [list(v) for v in found], "weights": [list(v.values()) for v in found]}
-            )
-
-    rows = sample.mapInPandas(run, "doc_id long, label int, terms array<int>, weights array<double>").collect()
-    vectors = [dict(zip(r.terms, r.weights, strict=True)) for r in rows]
-    examples.build([r.doc_id for r in rows], [r.label for r in rows], vectors)
+            found = [shared.value.vector(t) for t in b["text"]]
+            terms = [np.fromiter(v, np.int32, len(v)).tobytes() for v in found]
+            weights = [np.fromiter(v.values(), np.float32, len(v)).tobytes() for v in found]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "label": b["label"], "terms": terms, "weights": weights})
+
+    rows = sample.mapInPandas(run, "doc_id long, label int, terms binary, weights binary").toArrow()
+    shared.destroy()
+    vectors = (
+        dict(zip(np.frombuffer(t.as_py(), np.int32).tolist(), np.frombuffer(w.as_py(), np.float32).tolist(), strict=True))
+        for t, w in zip(rows["terms"], rows["weights"], strict=True)
+    )
+    examples.build(rows["doc_id"].to_pylist(), rows["label"].to_pylist(), vectors)
     return examples
 
 
@@ -173,12 +254,13 @@ def score_toxicity(
     """``doc_id, score, neighbours, evidence`` of every row of ``docs``.
 
     ``score`` is the chance, 0 to 1, that the text is toxic; ``neighbours``
-    are the ids of the examples that voted and ``evidence`` the terms they
-    were found by. ``labels`` has ``doc_id`` and ``toxic``; ``training`` tells
+    are the ids of the examples that voted and ``evidence`` the terms of the
+    text that weigh most. ``labels`` has ``doc_id`` and ``toxic``; ``training`` tells
     by ``doc_id`` which to learn from (default: all), of which at most
     ``sample_rows`` are used. Only the text enters a score. Texts without
-    telling terms, null and empty ones too, get the share of toxic examples
-    among such texts, or 0.5 where nothing is labelled.
+    words, null ones too, get the share of toxic examples among such texts,
+    texts that share no term with any example the share among all, and all
+    texts 0.5 where nothing is labelled.
     """
     rows = docs.select("doc_id", docs[text_col].alias("text"))
     use = F.lit(True) if training is None else training
@@ -187,7 +269,7 @@ def score_toxicity(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [shared.value.judge(t) for t in b["text"]]
+            found = list(shared.value.judge(b["text"].tolist()))
             made = pd.DataFrame(found, columns=["score", "neighbours", "evidence"])
             made.insert(0, "doc_id", b["doc_id"].to_numpy())
             yield made

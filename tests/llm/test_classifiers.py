@@ -52,3 +52,20 @@ def test_odd_texts_and_missing_labels(spark):
     for job in (quality.score_quality, toxicity.score_toxicity):
         made = job(docs, labels)
         assert made.count() == 4 and made.where(F.col("score").between(0, 1)).count() == 4
+
+
+def test_rare_insults_count_and_single_words_do_not_decide(spark):
+    # Made-up texts and insults.
+    rng = np.random.default_rng(2)
+
+    def prose(n):
+        return " ".join(f"w{i}" for i in rng.integers(0, 80, n))
+
+    rows = [(i, prose(60), "s", 0) for i in range(60)]
+    rows += [(60 + i, f"zorgle {prose(3)} zorgle", "s", 1) for i in range(3)]
+    rows += [(70 + i, f"grumpf {prose(5)} grumpf grumpf", "s", 1) for i in range(6)]
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    asked = [(100, "zorgle", "s", 0), (101, f"{prose(150)} grumpf {prose(150)}", "s", 0)]
+    made = toxicity.score_toxicity(spark.createDataFrame(rows + asked, DOCS), labels).where("doc_id >= 100")
+    score = {r.doc_id: r.score for r in made.collect()}
+    assert score[100] >= toxicity.TOXIC > score[101]
