@@ -6,7 +6,8 @@ shard's graph with a beam and the shards' results are merged.
 
 The graph is the one that inserting rows one by one with an exhaustive
 candidate search would give: a row links to a diverse choice of its nearest
-earlier rows, and those link back. As a shard is bounded, the candidates come
+earlier rows, and those link back. Equal vectors are one row of the graph with a
+list of ids, so copies cannot crowd out the links to other vectors. As a shard is bounded, the candidates come
 from blocked matrix products instead of one search per insertion.
 """
 
@@ -30,7 +31,7 @@ SHARD_ROWS = 8192
 LINKS = 16
 BEAM = 128
 CANDIDATES = 64
-INDEX_COLUMNS = "ids binary, vectors binary, layer_sizes binary, members binary, links binary"
+INDEX_COLUMNS = "ids binary, copies binary, vectors binary, layer_sizes binary, members binary, links binary"
 
 
 def _diverse(x: np.ndarray, own: np.ndarray, near: np.ndarray, keep: int) -> np.ndarray:
@@ -99,6 +100,9 @@ def build_graph(rows: pd.DataFrame) -> dict:
     largest inner product with a query is also the nearest vector.
     """
     raw = np.stack(rows["vector"])
+    _, first, group = np.unique(raw, axis=0, return_index=True, return_inverse=True)
+    group = np.argsort(np.argsort(first))[group.ravel()]
+    raw = raw[np.sort(first)]
     norms = np.einsum("nd,nd->n", raw, raw)
     x = np.column_stack([raw, np.sqrt(np.maximum(norms.max() - norms, 0))])
     x = (x / np.sqrt(norms.max())).astype(np.float32)
@@ -113,7 +117,8 @@ def build_graph(rows: pd.DataFrame) -> dict:
         members.append(own.astype(np.int32))
         links.append(np.where(made >= 0, own[made], -1).astype(np.int32))
     return {
-        "ids": rows["vec_id"].to_numpy(np.int64).tobytes(),
+        "ids": rows["vec_id"].to_numpy(np.int64)[np.argsort(group, kind="stable")].tobytes(),
+        "copies": np.bincount(group).tobytes(),
         "vectors": raw.tobytes(),
         "layer_sizes": np.array([len(m) for m in members], np.int32).tobytes(),
         "members": np.concatenate(members).tobytes(),
@@ -165,7 +170,9 @@ def _beam_search(
 def search_graph(shard: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` best rows of one shard for each query, scored exactly."""
     ids = np.frombuffer(shard["ids"], np.int64)
-    raw = np.frombuffer(shard["vectors"]).reshape(len(ids), -1)
+    copies = np.frombuffer(shard["copies"], np.int64)
+    firsts = np.cumsum(copies) - copies
+    raw = np.frombuffer(shard["vectors"]).reshape(len(copies), -1)
     x = raw.astype(np.float32)
     sizes = np.frombuffer(shard["layer_sizes"], np.int32)
     ends = np.cumsum(sizes)
@@ -178,7 +185,7 @@ def search_graph(shard: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k
         start = np.full(len(q), members[ends[-1] - 1])
         for layer in range(len(sizes) - 1, -1, -1):
             own = slice(ends[layer] - sizes[layer], ends[layer])
-            place = np.zeros(len(ids), np.int64)
+            place = np.zeros(len(raw), np.int64)
             place[members[own]] = np.arange(sizes[layer])
             beam = _beam_search(x, links[own], place, q, start, 8 if layer else max(BEAM, 2 * k))
             if layer:
@@ -187,10 +194,14 @@ def search_graph(shard: pd.Series, query_ids: np.ndarray, queries: np.ndarray, k
                 start = beam[np.arange(len(q)), sims.argmax(axis=1)]
         rows, slots = np.nonzero(beam >= 0)
         found = beam[rows, slots]
-        other = ids[found] != query_ids[a : a + 256][rows]
-        rows, found = rows[other], found[other]
         scores = (raw[found] * q64[rows]).sum(axis=1)
-        out.append(best_rows(query_ids[a : a + 256], rows, ids[found], scores, k))
+        # Ties go to the smaller id, so no more than k copies and the query itself matter.
+        times = np.minimum(copies[found], k + 1)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        found = ids[np.repeat(firsts[found], times) + nth]
+        rows, scores = np.repeat(rows, times), np.repeat(scores, times)
+        other = found != query_ids[a : a + 256][rows]
+        out.append(best_rows(query_ids[a : a + 256], rows[other], found[other], scores[other], k))
     return pd.concat(out)
 
 

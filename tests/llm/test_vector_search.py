@@ -48,6 +48,19 @@ def test_graph_search_recall(spark, table, monkeypatch):
         assert r.score == pytest.approx(float(x[r.vec_id].astype(float) @ x[r.query_id]), abs=1e-9)
 
 
+def test_graph_search_passes_many_copies(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 16))
+    x = x[0] / np.linalg.norm(x[0]) + 0.5 * x
+    x[::3] = x[0]
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist(), 0, "s") for i, v in enumerate(x)], SCHEMA)
+    rows = small_world.nearest_neighbours(spark, df, "vec_id % 9 = 1").collect()
+    want = exact(range(len(x)), x.astype(float), range(1, len(x), 9), 20)
+    assert len(rows) == 20 * len(want)
+    assert np.mean([abs(r.score - want[r.query_id][r.rank - 1][1]) < 1e-9 for r in rows]) >= 0.98
+
+
 def test_list_search_is_exact(spark, table, monkeypatch):
     monkeypatch.setattr(sorted_lists, "SHARD_ROWS", 600)
     x, df = table
