@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhouse.llm.bpe import encode_texts, read_tokenizer
+from tandemhouse.llm.labelled import labelled_sample
 from tandemhouse.llm.line_dedup import without_repeated_lines
 from tandemhouse.llm.mixing import Mix
-from tandemhouse.llm.quality import ACCEPT, score_quality
+from tandemhouse.llm.quality import ACCEPT, SAMPLE_ROWS, score_quality
 from tandemhouse.llm.simhash import without_near_duplicates
 from tandemhouse.sources.workspace import new_run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects.
+
+    All stay if no document has a label, as there is nothing to learn from."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    if labelled_sample(docs, labels, "quality", F.lit(True), SAMPLE_ROWS).isEmpty():
+        return docs
     scored = score_quality(docs, labels, score_col="quality_score")
     return scored.where(F.col("quality_score") >= ACCEPT).select(*docs.columns)
 

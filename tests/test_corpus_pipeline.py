@@ -13,3 +13,10 @@ def test_only_near_duplicates_displace_each_other(spark):
     assert kept.columns == docs.columns
     found = [(r.doc_id, r.text or "") for r in kept.collect()]
     assert sorted(found, key=str) == sorted([(None, a), (None, b), (7, c), (8, d), (8, e), (None, "")], key=str)
+
+
+def test_all_documents_stay_without_labels(spark, run_dir):
+    docs = spark.createDataFrame([(1, "a b", "s"), (None, None, "s")], "doc_id long, text string, source string")
+    for n, rows in enumerate([[], [(5, 1)], [(1, None)]]):
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{run_dir}/{n}/labels.parquet")
+        assert corpus_pipeline.keep_good_texts(spark, docs, f"{run_dir}/{n}").count() == 2
