@@ -31,7 +31,8 @@ from tandemhouse.sources.workspace import new_run_dir
 SHARD_ROWS, BLOCK_ROWS = 8192, 2048
 # Ratio of one scale of a tree to the next.
 SCALE_STEP = 1.3
-# Branches opened at once.
+# Branches opened at first; each further step opens twice as many, so that few
+# steps serve a query whose windows are wide.
 OPENED = 32
 TREE_COLUMNS = "ids binary, labels binary, vectors binary, branches binary, radii binary"
 BRANCH = np.dtype([("center", np.int32), ("start", np.int32), ("end", np.int32), ("child", np.int32)])
@@ -153,12 +154,14 @@ class CoverTree:
         norm = np.sqrt(q @ q) * (1 + 1e-9)
         waiting = np.zeros(1, np.int64)
         lower, upper = np.full(1, -np.inf), np.full(1, np.inf)
+        step = OPENED
         while True:
             live = ((upper[:, None] >= enter) & (lower[:, None] <= most) & (enter <= most)).any(axis=1)
             waiting, lower, upper = waiting[live], lower[live], upper[live]
             if not len(waiting):
                 return found
-            first = np.argpartition(-upper, OPENED)[:OPENED] if len(upper) > OPENED else np.arange(len(upper))
+            first = np.argpartition(-upper, step)[:step] if len(upper) > step else np.arange(len(upper))
+            step *= 2
             opened = waiting[first]
             start, end = self.branches["start"][opened], self.branches["end"][opened]
             size = end - start

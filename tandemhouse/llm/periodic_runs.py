@@ -157,10 +157,10 @@ def _repeating(symbols: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
     width = max(1, width)
     if len(symbols) < width:
         return np.empty(0, text.dtype)
-    powers = np.uint64(0x9E3779B97F4A7C15)
     hashes = (symbols.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
-    total, done, block, size, factor = None, 0, hashes, 1, powers
+    total, done, block, size = None, 0, hashes, 1
+    factor = np.array([0x9E3779B97F4A7C15], np.uint64)
     rest = width
     while rest:
         if rest & 1:
