@@ -201,7 +201,7 @@ def approx_inactivity_quantiles(
 # ---------------------------------------------------------------- matching
 
 
-def _language_profiles(profiles: DataFrame) -> DataFrame:
+def language_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         "user_id",
         "country",
@@ -212,7 +212,7 @@ def _language_profiles(profiles: DataFrame) -> DataFrame:
 
 def language_pair_supply(dim: DataFrame) -> DataFrame:
     """Members offering each native language while practising another."""
-    langs = _language_profiles(member_profiles(dim))
+    langs = language_profiles(member_profiles(dim))
     pairs = langs.select(
         "user_id", F.explode("native").alias("native"), "practicing"
     ).select("user_id", "native", F.explode("practicing").alias("practicing"))
@@ -234,7 +234,7 @@ def match_partners(
     shuffle, so even the most popular language pair costs ``k + 1`` rows per
     map task.
     """
-    profiles = _language_profiles(member_profiles(dim, as_of))
+    profiles = language_profiles(member_profiles(dim, as_of))
     last = member_last_login(fct, dim, until=as_of)
     members = profiles.join(last, "user_id", "left")
 
@@ -287,7 +287,7 @@ def candidate_counts(dim: DataFrame) -> DataFrame:
     languages; each further one doubles that member's sets. Who practises one
     of its own native languages is its own candidate and is subtracted.
     """
-    langs = _language_profiles(member_profiles(dim)).select(
+    langs = language_profiles(member_profiles(dim)).select(
         "user_id", "country",
         F.array_sort("native").alias("native"),
         F.array_sort("practicing").alias("practicing"),

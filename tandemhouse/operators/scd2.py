@@ -116,11 +116,11 @@ def append_versions(
     changed: DataFrame,
     load_date: str | dt.date,
     start_after: int,
-    num_ranges: int | None = None,
+    rows_expected: int | None = None,
 ) -> DataFrame:
     """New current versions for the change rows of D, with ids
-    ``start_after`` + rank of ``user_id``. ``num_ranges`` sets how many key
-    ranges rank in parallel (one needs no sampling pass)."""
+    ``start_after`` + rank of ``user_id``. ``rows_expected`` sizes the key
+    ranges that are ranked in parallel."""
     d = as_date(load_date)
     rows = changed.select(
         "user_id",
@@ -131,7 +131,51 @@ def append_versions(
         date_lit(d).alias("effective_date"),
         date_lit(OPEN_DATE).alias("expiration_date"),
     )
-    return dense_keys(rows, ["user_id"], start_after, num_ranges=num_ranges).select(*DIM_COLUMNS)
+    ranges = None if rows_expected is None else ranges_for(rows_expected)
+    return dense_keys(rows, ["user_id"], start_after, num_ranges=ranges).select(*DIM_COLUMNS)
+
+
+def merge_day(start: DataFrame, changes_in: DataFrame, load_date: str | dt.date) -> DataFrame:
+    """Detect and expire in one pass over the versions that stood before D.
+
+    Returns the dimension's columns and a ``state``: versions that stay
+    ``current``, those ``closed`` (now or before), and the ``changed`` profiles
+    that need a new version (without id and dates yet).
+
+    Before D was loaded, all versions valid on D - 1 are current. So only those
+    meet the day's profiles (one per member), in one window per member; the
+    dimension is shuffled once. Closed versions are passed on as they are.
+    """
+    prev = date_lit(days_before(load_date, 1))
+    carried = [*TRACKED, "description", "image_url"]
+    is_open = F.col("is_current") & F.col("user_id").isNotNull()
+    profile = F.struct(*carried)
+    versions = start.filter(is_open).select(*DIM_COLUMNS, F.lit(None).cast(start.select(profile).schema[0].dataType).alias("_day"))
+    profiles = changes_in.select("user_id", profile.alias("_day"))
+    member = Window.partitionBy("user_id")
+    same = F.col("id").isNotNull() & (F.col("effective_date") <= prev) & (F.col("expiration_date") >= prev)
+    for c in TRACKED:
+        same = same & (F.col(c) == F.col(f"_day.{c}"))
+    met = (
+        versions.unionByName(profiles, allowMissingColumns=True)
+        .withColumn("_new", F.col("id").isNull() & F.col("_day").isNotNull())
+        .withColumn("_day", F.max("_day").over(member))
+        .withColumn("_known", F.coalesce(F.max(same).over(member), F.lit(False)))
+    )
+    expires = F.col("_day").isNotNull() & ~F.col("_known") & ~F.col("_new")
+    changed = {c: F.when(F.col("_new"), F.col(f"_day.{c}")).otherwise(F.col(c)) for c in carried}
+    changed |= {
+        "is_current": F.when(expires, F.lit(False)).otherwise(F.col("is_current")),
+        "expiration_date": F.when(expires, prev).otherwise(F.col("expiration_date")),
+    }
+    state = F.when(F.col("_new"), "changed").when(expires, "closed").otherwise("current")
+    merged = met.filter(~(F.col("_new") & F.col("_known"))).select(
+        *[changed.get(c, F.col(c)).alias(c) for c in DIM_COLUMNS], state.alias("state")
+    )
+    rest = start.filter(~F.coalesce(is_open, F.lit(False))).select(
+        *DIM_COLUMNS, F.when(F.col("is_current"), "current").otherwise("closed").alias("state")
+    )
+    return merged.unionByName(rest)
 
 
 def scd2_apply(
@@ -150,11 +194,11 @@ def scd2_apply(
     ``start_after`` to save a scan.
     """
     start = reopen_versions(dim, load_date)
-    changed = detect_changes(changes_in, start, load_date).persist(StorageLevel.MEMORY_AND_DISK)
-    expired = expire_versions(start, changed, load_date)
-    first = max_id(start) if start_after is None else start_after
-    new = append_versions(changed, load_date, first, num_ranges=ranges_for(changed.count()))
-    return expired.unionByName(new)
+    merged = merge_day(start, changes_in, load_date).persist(StorageLevel.MEMORY_AND_DISK)
+    changed = merged.filter("state = 'changed'")
+    first = max_id(merged) if start_after is None else start_after
+    new = append_versions(changed, load_date, first, changed.count())
+    return merged.filter("state != 'changed'").select(*DIM_COLUMNS).unionByName(new)
 
 
 def repair_history(dim: DataFrame) -> DataFrame:

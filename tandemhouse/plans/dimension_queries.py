@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhouse.operators import analytics, scd2, staging
-from tandemhouse.operators.keys import dense_keys, ranges_for
+from tandemhouse.operators.keys import dense_keys
 from tandemhouse.plans.defaults import FIRST_LOAD_DAY, MID_HISTORY_DAY
 from tandemhouse.sources import tables as t
 
@@ -48,7 +48,7 @@ def append_versions(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY) ->
     dim = t.dimension(spark, root)
     changed = scd2.detect_changes(_changes_in(spark, root, load_date), dim, load_date).persist()
     return scd2.append_versions(
-        changed, load_date, scd2.max_id(dim), num_ranges=ranges_for(changed.count())
+        changed, load_date, scd2.max_id(dim), changed.count()
     )
 
 

@@ -4,9 +4,9 @@ the scheduler's sequence of runs.
 A load of day D stages the export dated D + 1, checks its volume, merges
 it into the member dimension (rollback, detect, expire, append) and
 replaces login day D of the fact with the staged logins keyed to the
-members' current versions. Each load is one warehouse commit, written
-dimension first, then fact, then log, so a stop between days resumes at
-the next day and a crash inside a day leaves nothing visible.
+members' current versions. A load writes the dimension, then the fact, then
+its row in the table of runs, so a stop between days resumes at the next day
+and a crash inside a day leaves nothing visible.
 """
 
 from __future__ import annotations
@@ -15,17 +15,15 @@ import datetime as dt
 import uuid
 from dataclasses import astuple, dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhouse.functions.dates import as_date, date_lit
-from tandemhouse.operators import facts, quality, scd2, staging
-from tandemhouse.operators.keys import ranges_for
+from tandemhouse.operators import analytics, facts, partners, quality, staging
 from tandemhouse.plans.defaults import FIRST_LOAD_DAY, MID_HISTORY_DAY, REPLAY_FROM_DAY
 from tandemhouse.plans.runs import with_batch_dates
 from tandemhouse.sources import tables as t
-from tandemhouse.sources.warehouse import Commit, Warehouse, open_tables
+from tandemhouse.sources.warehouse import Warehouse, open_tables
 from tandemhouse.sources.workspace import new_run_dir
 
 
@@ -60,7 +58,7 @@ def stage_feed(spark: SparkSession, feed: DataFrame, location: str) -> DataFrame
 
 def open_run(spark: SparkSession, root: str | None, location: str | None, job: str) -> Warehouse:
     """A warehouse at ``location`` (a new run folder when None) that adopts
-    the tables under ``root`` as its starting state when it has no commit.
+    the tables under ``root`` as its starting state when it has no run.
     On a new site, where they do not exist or ``root`` is None, it starts
     with empty ones."""
     location = location or new_run_dir(spark, job)
@@ -143,7 +141,7 @@ def load_day(
     strict_gate: bool = False,
     count_rows: bool = False,
 ) -> LoadReport:
-    """Load one day into the warehouse as one commit.
+    """Load one day into the warehouse.
 
     Refuses a day before the latest login day of the fact unless ``rewind``
     is set, in which case the warehouse is first rewound to before that day.
@@ -160,15 +158,15 @@ def load_day(
         if last is not None and d < last:
             if not rewind:
                 return LoadReport(d, "refused")
-            rewind_to(wh, d)
+            wh.rewind(d)
     inp = days.get(d) if days is not None else DayInput.from_profiles(profiles, d)
     if inp.staged_rows is None:
         volume = quality.batch_volume(inp.logins, d).first()
         inp.staged_rows, inp.distinct_users = volume["staged_rows"], volume["distinct_users"]
     report = LoadReport(d, "loaded", staged_rows=inp.staged_rows, observed=inp.distinct_users)
-    commit_id = wh.begin()
+    run = wh.begin()
     if rejects is not None:
-        report.rejected_rows = wh.write_quarantine(commit_id, rejects)
+        report.rejected_rows = wh.write_quarantine(run, rejects)
     if gate:
         if count_rows:
             report.observed = inp.staged_rows
@@ -179,62 +177,16 @@ def load_day(
             report.status = "blocked"
             return report
 
-    # With no version effective on or after D, rollback removes nothing and
-    # the logged maximum id is where the new keys start; settled versions
-    # then stay where they are.
-    known, stored = wh.max_effective(), wh.snapshot()
-    forward = known is None or known < d
-    keep = forward and (stored.settled_before is None or stored.settled_before < d)
-    start = scd2.reopen_versions(wh.versions(stored, settled=not keep), d)
-    # The change set feeds both the expiry and the new versions: persist it
-    # so it is computed once (a lost block is recomputed from its inputs).
-    changed = scd2.detect_changes(inp.changes_in, start, d).persist(StorageLevel.MEMORY_AND_DISK)
-    n_changed = changed.count()
-    first_id = wh.max_id() if forward else scd2.max_id(start)
-    ranges = ranges_for(n_changed)
-    merged = scd2.expire_versions(start, changed, d).unionByName(
-        scd2.append_versions(changed, d, first_id, num_ranges=ranges)
-    )
-    made = wh.write_dimension(commit_id, merged, d, stored.settled if keep else None)
-    if forward:
-        max_id = first_id + n_changed
-        max_effective = d if n_changed else known
-    else:
-        stats = wh.versions(made).agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
-        max_id, max_effective = int(stats["m"] or 0), stats["e"]
-    changed.unpersist()
-    current = wh.versions(made, settled=False)
-    report.fact_rows = wh.write_fact(commit_id, facts.fact_rows(inp.logins, current))
-    report.new_versions = report.changes = n_changed
-    wh.finish(
-        commit_id,
-        Commit(
-            action="load", load_date=d, fact_days={d: report.fact_rows},
-            max_id=max_id, max_effective=max_effective,
-            staged_rows=report.staged_rows, changes=report.changes,
-            new_versions=report.new_versions, gate_status=report.gate_status,
-            source=source, rejected_rows=report.rejected_rows,
-        ),
-        made,
+    merged = wh.merge(run, inp.changes_in, d)
+    report.fact_rows = wh.write_facts(run, facts.fact_rows(inp.logins, wh.current_versions(run)))
+    report.new_versions = report.changes = merged["new_versions"]
+    wh.finish_load(
+        run, d, report.fact_rows, staged_rows=report.staged_rows, gate_status=report.gate_status,
+        source=source, rejected_rows=report.rejected_rows, **merged,
     )
     return report
 
 
-def rewind_to(wh: Warehouse, load_date: str | dt.date) -> str:
-    """Undo every load from D onward: the dimension as reopen_versions(D)
-    and every fact day on or after D cleared, as one commit."""
-    d = as_date(load_date)
-    commit_id = wh.begin()
-    made = wh.write_dimension(commit_id, scd2.reopen_versions(wh.dimension(), d), d)
-    stats = wh.versions(made).agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
-    return wh.finish(
-        commit_id,
-        Commit(action="rewind", load_date=d, clear_from=d,
-               max_id=int(stats["m"] or 0), max_effective=stats["e"]),
-        made,
-    )
-
-
 def backfill(
     spark: SparkSession,
     root: str,
@@ -242,7 +194,7 @@ def backfill(
     from_day: str | dt.date | None = None,
 ) -> Warehouse:
     """Apply every loadable feed day in order, gate off. Resumes after the
-    last committed day when ``location`` already holds a run."""
+    last loaded day when ``location`` already holds a run."""
     wh = open_run(spark, root, location, "backfill")
     work = f"{wh.location}/work-{wh.begin()}"
     profiles = stage_feed(spark, t.feed(spark, root), work)
@@ -303,6 +255,20 @@ def daily_fact_load(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY,
     return wh.facts()
 
 
+def new_partner_alerts(spark: SparkSession, root: str, load_date=FIRST_LOAD_DAY, k: int = 3,
+                       location: str | None = None) -> DataFrame:
+    """Partners who became suitable for each member through the load of day
+    D, most recently active first. A blocked or repeated load alerts nobody."""
+    wh = open_run(spark, root, location, "daily-load")
+    before = wh.dimension()
+    run_daily(spark, wh, root, load_date)
+    after = wh.dimension()
+    return partners.new_candidates(
+        analytics.member_profiles(before), analytics.member_profiles(after),
+        analytics.member_last_login(wh.facts(), after), k,
+    )
+
+
 def run_daily(spark: SparkSession, wh: Warehouse, root: str, load_date, rewind: bool = False) -> LoadReport:
     """The daily job on the export of D + 1: quarantine, gate, merge, facts."""
     feed = t.feed(spark, root)
@@ -330,21 +296,11 @@ def record_run(wh: Warehouse, report: LoadReport, run_order: int = 1) -> None:
     row.write.mode("append").parquet(f"{wh.location}/runs")
 
 
-def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> str:
-    """Replace login day D of the stored fact with the distinct rows of D
-    (an empty batch leaves the day empty), as one commit that carries the
-    dimension forward."""
+def replace_fact_slice(wh: Warehouse, rows: DataFrame, load_date) -> None:
+    """Replace login day D of the stored fact with the distinct rows of D; an
+    empty batch leaves the day empty."""
     d = as_date(load_date)
-    commit_id = wh.begin()
-    day = rows.filter(F.col("login_date") == date_lit(d)).select("id", "login_date").distinct()
-    written = wh.write_fact(commit_id, day)
-    head = wh.head()
-    return wh.finish(
-        commit_id,
-        Commit(action="fact", load_date=d, fact_days={d: written},
-               max_id=int(head["max_id"] or 0), max_effective=head["max_effective"]),
-        wh.snapshot(),
-    )
+    wh.replace_day(d, rows.filter(F.col("login_date") == date_lit(d)).select("id", "login_date").distinct())
 
 
 def backfill_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -367,7 +323,7 @@ def first_warehouse_load(spark: SparkSession, root: str, location: str | None =
 def rewind_warehouse(spark: SparkSession, root: str, load_date=MID_HISTORY_DAY,
                      location: str | None = None) -> DataFrame:
     wh = open_run(spark, root, location, "rewind")
-    rewind_to(wh, load_date)
+    wh.rewind(as_date(load_date))
     return wh.dimension()
 
 
@@ -375,7 +331,7 @@ def replay_from_day(spark: SparkSession, root: str, load_date=REPLAY_FROM_DAY,
                     location: str | None = None) -> DataFrame:
     """Backfill, rewind to before D, then reload every later feed day."""
     wh = backfill(spark, root, location)
-    rewind_to(wh, load_date)
+    wh.rewind(as_date(load_date))
     work = f"{wh.location}/work-{wh.begin()}"
     profiles = stage_feed(spark, t.feed(spark, root), work)
     apply_days(wh, profiles, work, from_day=load_date)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhouse.operators import analytics, staging
+from tandemhouse.operators import analytics, partners, staging
 from tandemhouse.operators.analytics import latest_version_per_member
 from tandemhouse.operators.scd2 import dim_current
 from tandemhouse.plans.defaults import LAST_HISTORY_DAY, MID_HISTORY_DAY
@@ -48,6 +48,15 @@ def match_partners_as_of(
     )
 
 
+def pair_members(spark: SparkSession, root: str, day=LAST_HISTORY_DAY, days: int = 7) -> DataFrame:
+    """Practice pairs among the members who logged in within ``days`` of
+    ``day``; each has one partner at most."""
+    dim, fct = t.dimension(spark, root), t.facts(spark, root)
+    inactive = analytics.inactive_members(dim, fct, day, days)
+    profiles = analytics.language_profiles(analytics.member_profiles(dim))
+    return partners.pair_members(spark, profiles.join(inactive, "user_id", "left_anti"))
+
+
 def reciprocal_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.reciprocal_pair_counts(t.dimension(spark, root))
 

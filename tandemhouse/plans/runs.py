@@ -38,7 +38,7 @@ def run_history_report(spark: SparkSession, root: str) -> DataFrame:
     latest started; runs not started count last)."""
     runs = with_batch_dates(t.runs(spark, root))
     order_key = F.struct(
-        F.col("start_date").isNull().alias("_unstarted"),
+        F.col("start_date").isNotNull().alias("_started"),
         F.col("start_date"),
         F.col("run_id"),
         F.col("state"),

@@ -3,7 +3,7 @@ WITH d AS (
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY logical_date
-        ORDER BY start_date IS NULL DESC, start_date DESC, run_id DESC) AS rn
+        ORDER BY start_date DESC NULLS LAST, run_id DESC) AS rn
     FROM d
 )
 SELECT logical_date, count(*)::BIGINT AS runs, count(*) FILTER (WHERE state = 'failed')::BIGINT AS failed_runs,

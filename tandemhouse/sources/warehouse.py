@@ -1,328 +1,212 @@
 """Storage of the member dimension and the login fact.
 
-Plain Parquet has no UPDATE, DELETE or atomic replace, and a job must never
-overwrite a path it is reading. The warehouse therefore never rewrites or
-deletes a file. Every load is a *commit* that writes:
-
-* the dimension's versions that later loads can still change, and apart
-  from them those that no later load can, ``dimension/commit=<id>``; a load
-  that follows in time writes only the former anew and leaves the latter
-  where earlier commits wrote them;
-* new fact slices for the login days it replaces, under
-  ``fact/commit=<id>/login_date=<day>`` (a day replaced with no rows is
-  simply listed without files);
-* one row in the commit log, ``commits/``, written last so that a crash
-  before it leaves no trace. The row names the days the commit replaced
-  (with their row counts) or cleared, and the dimension's greatest id and
-  latest effective date.
-
-The current dimension is what the latest commit names; the current
-slice of each login day is the one written by the latest commit that
-replaced or cleared it. The log has one small row per load and is read on
-the driver, so the volume gate's baseline, the refusal of past days and
-the next surrogate key come from it without scanning either table. The
-fact is read from exactly the current slice folders the log names. The
-first commit may *adopt* existing tables in place instead of copying them.
+Both are Parquet tables partitioned by load run, beside a plain table of runs
+(``loads``, one small row each):
+
+* ``dimension/run=<id>/state=current|opened|closed|changed``: versions a load
+  kept current, opened and closed, and the profiles it opened them for;
+* ``fact/run=<id>``: the login day a load replaced.
+
+A run writes only its own partitions, and its row last, so what an attempt that
+crashed left behind is never read, and a job may read the tables while it loads.
+The dimension is the current versions of the latest run with all that runs in
+effect closed; closed versions are written once. Loading or rewinding day D
+takes the runs of D and later out of effect. The first run only names existing tables,
+which are read in place until the first load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tandemhouse.operators import scd2
 from tandemhouse.sources.tables import DIM_COLUMNS, DIM_SCHEMA, FACT_SCHEMA
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("commit", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("load_date", T.DateType()),
-        T.StructField("dimension_path", T.StringType()),
-        T.StructField("fact_path", T.StringType()),
-        T.StructField("fact_days", T.MapType(T.DateType(), T.LongType())),
-        T.StructField("clear_from", T.DateType()),
-        T.StructField("max_id", T.LongType()),
-        T.StructField("max_effective", T.DateType()),
-        T.StructField("staged_rows", T.LongType()),
-        T.StructField("changes", T.LongType()),
-        T.StructField("new_versions", T.LongType()),
-        T.StructField("gate_status", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("rejected_rows", T.LongType()),
-        T.StructField("settled_paths", T.ArrayType(T.StringType())),
-        T.StructField("settled_before", T.DateType()),
-    ]
-)
-
-_STORED_FACT = "id bigint, commit string, login_date date"
-
-
-@dataclass
-class Commit:
-    action: str
-    load_date: dt.date | None = None
-    fact_days: dict[dt.date, int] = field(default_factory=dict)
-    clear_from: dt.date | None = None
-    max_id: int = 0
-    max_effective: dt.date | None = None
-    staged_rows: int | None = None
-    changes: int | None = None
-    new_versions: int | None = None
-    gate_status: str | None = None
-    source: str | None = None  # what the commit loaded, e.g. one export
-    rejected_rows: int | None = None  # feed rows quarantined by the load
-
-
-@dataclass
-class Snapshot:
-    """Where a dimension is stored: versions that loads can still change, and
-    closed ones that ended before ``settled_before``. Without any path the
-    dimension is empty."""
-
-    live: str | None = None
-    settled: list[str] = field(default_factory=list)
-    settled_before: dt.date | None = None
-
-
-@dataclass
-class Slice:
-    commit: str
-    fact_path: str | None  # set when the slice lives in an adopted table
-    rows: int
+# `state_date`: the last day the dimension covers after the run (NULL for runs
+# that leave it alone); `stores`: "all" of the dimension, its "changes" or NULL.
+RUN_COLUMNS = """
+    run string, action string, load_date date, state_date date, stores string,
+    fact_days map<date, bigint>, max_id bigint, dimension_path string, fact_path string,
+    staged_rows bigint, new_versions bigint, gate_status string, source string, rejected_rows bigint
+"""
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
 class Warehouse:
-    """A dimension and a fact stored as immutable commits under ``location``."""
+    """A dimension and a fact stored under ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._log: list[dict] | None = None
-
-    # ------------------------------------------------------------ paths
-    @property
-    def _commits_dir(self) -> str:
-        return f"{self.location}/commits"
+        self._runs: list[dict] | None = None
 
-    def _dimension_dir(self, commit_id: str) -> str:
-        return f"{self.location}/dimension/commit={commit_id}"
-
-    @property
-    def _fact_dir(self) -> str:
-        return f"{self.location}/fact"
-
-    # ------------------------------------------------------------ log
+    # ------------------------------------------------------------ runs
     def log(self) -> list[dict]:
-        """Committed loads in order (one small row each)."""
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_dir).collect()
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
-            self._log = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-        return self._log
+        """All finished runs in order."""
+        if self._runs is None:
+            path = f"{self.location}/loads"
+            found = self.spark.read.schema(RUN_COLUMNS).parquet(path).collect() if path_exists(self.spark, path) else []
+            self._runs = sorted((r.asDict() for r in found), key=lambda r: r["run"])
+        return self._runs
 
     def is_empty(self) -> bool:
         return not self.log()
 
-    def head(self) -> dict:
-        return self.log()[-1]
+    def in_effect(self, before: dt.date | None = None) -> list[dict]:
+        """Runs that still count, or those that count for a load of ``before``."""
+        kept: list[dict] = []
+        for run in [*self.log(), {"state_date": before, "load_date": before}]:
+            if run["state_date"]:
+                kept = [k for k in kept if k["state_date"] is None or k["state_date"] < run["load_date"]]
+            kept.append(run)
+        return kept[:-1]
 
     def loaded_sources(self) -> dict[dt.date, str | None]:
-        """Load days whose load is in effect (not undone by a rewind), each
-        with what it was loaded from."""
-        days: dict[dt.date, str | None] = {}
-        for c in self.log():
-            if c["action"] == "load":
-                days[c["load_date"]] = c["source"]
-            elif c["clear_from"] is not None:
-                days = {d: s for d, s in days.items() if d < c["clear_from"]}
-        return days
+        """Load days in effect, each with what it was loaded from."""
+        return {r["load_date"]: r["source"] for r in self.in_effect() if r["action"] == "load"}
 
     def last_load_date(self) -> dt.date | None:
         return max(self.loaded_sources(), default=None)
 
-    def max_id(self) -> int:
-        return int(self.head()["max_id"] or 0) if self.log() else 0
-
-    def max_effective(self) -> dt.date | None:
-        return self.head()["max_effective"] if self.log() else None
-
-    def current_slices(self) -> dict[dt.date, Slice]:
-        """For each login day, the slice that is current."""
-        current: dict[dt.date, Slice | None] = {}
-        for c in self.log():
-            if c["clear_from"] is not None:
-                for day in list(current):
-                    if day >= c["clear_from"]:
-                        current[day] = None
-            for day, rows in (c["fact_days"] or {}).items():
-                current[day] = Slice(c["commit"], c["fact_path"], int(rows))
-        return {d: s for d, s in current.items() if s is not None}
+    def _day_runs(self) -> dict[dt.date, dict]:
+        """The run that holds each login day of the fact."""
+        days: dict[dt.date, dict] = {}
+        for run in self.log():
+            if run["action"] == "rewind":
+                days = {d: r for d, r in days.items() if d < run["load_date"]}
+            days |= dict.fromkeys(run["fact_days"] or {}, run)
+        counting = {r["run"] for r in self.in_effect()}
+        return {d: r for d, r in days.items() if r["run"] in counting}
 
     def day_counts(self) -> dict[dt.date, int]:
-        """Fact rows per login day, from the log."""
-        return {d: s.rows for d, s in self.current_slices().items()}
+        """Fact rows per login day."""
+        return {d: r["fact_days"][d] for d, r in self._day_runs().items()}
 
     # ------------------------------------------------------------ read
-    def snapshot(self) -> Snapshot:
-        if self.is_empty():
-            return Snapshot()
-        head = self.head()
-        return Snapshot(head["dimension_path"], head["settled_paths"] or [], head["settled_before"])
-
-    def versions(self, snapshot: Snapshot, settled: bool = True) -> DataFrame:
-        """The stored versions, with or without the settled ones."""
-        if snapshot.live is None:
-            return self.spark.createDataFrame([], DIM_SCHEMA)
-        paths = [snapshot.live, *(snapshot.settled if settled else [])]
-        return self.spark.read.schema(DIM_SCHEMA).parquet(*paths).select(*DIM_COLUMNS)
+    def _read(self, table: str, runs: list[str], schema: str) -> DataFrame:
+        base = f"{self.location}/{table}"
+        paths = [f"{base}/run={r}" for r in runs]
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+    def _given(self, column: str, schema: T.StructType) -> DataFrame:
+        """A table the first run names; without one the warehouse started empty."""
+        path = self.log()[0][column] if self.log() else None
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+    def _versions(self, runs: list[str]) -> DataFrame:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DIM_SCHEMA.fields)
+        return self._read("dimension", runs, f"{columns}, run string, state string")
+
+    def current_versions(self, run: str) -> DataFrame:
+        return self._versions([run]).filter(F.col("state").isin("current", "opened")).select(*DIM_COLUMNS)
 
     def dimension(self) -> DataFrame:
-        return self.versions(self.snapshot())
+        runs = self.in_effect()
+        stored = [r for r in runs if r["stores"]]
+        if not stored:
+            return self._given("dimension_path", DIM_SCHEMA)
+        first = max(n for n, r in enumerate(stored) if r["stores"] == "all")
+        names = [r["run"] for r in stored[first:]]
+        closed = F.col("state") == "closed"
+        current = (F.col("run") == names[-1]) & F.col("state").isin("current", "opened")
+        return self._versions(names).filter(closed | current).select(*DIM_COLUMNS)
 
     def facts(self) -> DataFrame:
-        slices = {d: s for d, s in self.current_slices().items() if s.rows > 0}
-        parts: list[DataFrame] = []
-        adopted: dict[str, list[dt.date]] = {}
-        own = []
-        for day, s in sorted(slices.items()):
-            if s.fact_path:
-                adopted.setdefault(s.fact_path, []).append(day)
-            else:
-                own.append((s.commit, day))
-        for path, days in adopted.items():
-            parts.append(
-                self.spark.read.schema(FACT_SCHEMA).parquet(path)
-                .filter(F.col("login_date").isin(days))
-                .select("id", "login_date")
-            )
+        """Login days from the partitions of the runs that hold them."""
+        days = {d: r for d, r in self._day_runs().items() if r["fact_days"][d]}
+        own = sorted({r["run"] for r in days.values() if not r["fact_path"]})
+        given = [d for d, r in days.items() if r["fact_path"]]
+        facts = self.spark.createDataFrame([], FACT_SCHEMA)
         if own:
-            # Read exactly the current slice folders named by the log, so
-            # superseded slices are neither listed nor scanned.
-            paths = [f"{self._fact_dir}/commit={c}/login_date={d.isoformat()}" for c, d in own]
-            parts.append(
-                self.spark.read.schema(_STORED_FACT)
-                .option("basePath", self._fact_dir)
-                .parquet(*paths)
-                .select("id", "login_date")
-            )
-        if not parts:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            facts = self._read("fact", own, "id bigint, login_date date, run string").select("id", "login_date")
+        if given:
+            start = self._given("fact_path", FACT_SCHEMA).filter(F.col("login_date").isin(given))
+            facts = start.unionByName(facts) if own else start
+        return facts
 
     # ------------------------------------------------------------ write
     def begin(self) -> str:
-        """Id of the next commit: its sequence number and a unique suffix, so
-        files left by an attempt that crashed are never mixed in."""
-        seq = self.head()["seq"] + 1 if self.log() else 0
-        return f"{seq:09d}-{uuid.uuid4().hex[:8]}"
-
-    def write_dimension(
-        self, commit_id: str, versions: DataFrame, load_date: dt.date, settled: list[str] | None = None
-    ) -> Snapshot:
-        """Write versions as load day D leaves them; ``settled`` names stored
-        ones that stay as they are.
-
-        Closed versions that ended before D - 1 are settled: no load of D or
-        later reads or changes them, so they get a folder of their own.
-        Adaptive execution sizes the files by the rows written."""
-        path, before = self._dimension_dir(commit_id), load_date - dt.timedelta(days=1)
-        is_settled = ~F.col("is_current") & (F.col("expiration_date") < F.lit(before))
-        rows = versions.select(*DIM_COLUMNS, F.coalesce(is_settled, F.lit(False)).alias("settled"))
-        written = Observation()
-        (
-            rows.observe(written, F.count_if("settled").alias("settled"), F.count(F.lit(1)).alias("all"))
-            .hint("rebalance", "settled")
-            .write.mode("errorifexists")
-            .partitionBy("settled")
-            .parquet(path)
-        )
-        counts = written.get
-        if counts["all"] == counts["settled"]:
-            self.spark.createDataFrame([], DIM_SCHEMA).write.parquet(f"{path}/settled=false")
-        new = [f"{path}/settled=true"] if counts["settled"] else []
-        return Snapshot(f"{path}/settled=false", [*(settled or []), *new], before)
-
-    def write_quarantine(self, commit_id: str, rows: DataFrame) -> int:
-        """Keep a commit's rejected feed rows beside it; returns their count."""
-        path = f"{self.location}/quarantine/commit={commit_id}"
-        rows.write.mode("errorifexists").parquet(path)
+        """Id of the next run: its number and a suffix of its own."""
+        return f"{len(self.log()):09d}-{uuid.uuid4().hex[:8]}"
+
+    def _finish(self, run: str, action: str, **values) -> dict:
+        """Add the row that puts a run into effect."""
+        row = dict.fromkeys(T._parse_datatype_string(RUN_COLUMNS).fieldNames()) | values
+        row |= {"run": run, "action": action}
+        made = self.spark.createDataFrame([tuple(row.values())], RUN_COLUMNS)
+        made.coalesce(1).write.mode("append").parquet(f"{self.location}/loads")
+        self.log().append(row)
+        return row
+
+    def adopt(self, dimension_path: str, fact_path: str) -> None:
+        """Start from existing tables, which are only ever read."""
+        days = self.spark.read.schema(FACT_SCHEMA).parquet(fact_path).groupBy("login_date").count().collect()
+        self._finish(self.begin(), "start", dimension_path=dimension_path, fact_path=fact_path,
+                     fact_days={r["login_date"]: r["count"] for r in days})
+
+    def _start_of(self, day: dt.date) -> tuple[DataFrame, int | None]:
+        """The versions a load of ``day`` starts from, and the greatest id if
+        closed versions may stay where they are."""
+        stored = [r for r in self.in_effect(day) if r["stores"]]
+        if stored:
+            return self.current_versions(stored[-1]["run"]), stored[-1]["max_id"]
+        return scd2.reopen_versions(self._given("dimension_path", DIM_SCHEMA), day), None
+
+    def merge(self, run: str, changes_in: DataFrame, day: dt.date) -> dict:
+        """Merge the profiles of ``day`` into the dimension: one pass writes what
+        stays, what is closed and what changed, then the changes get their ids.
+        Returns the values of the run's row."""
+        start, max_id = self._start_of(day)
+        path = f"{self.location}/dimension/run={run}"
+        merged = scd2.merge_day(start, changes_in, day)
+        merged.hint("rebalance", "state").write.partitionBy("state").parquet(path)
+        changed = self._versions([run]).filter("state = 'changed'")
+        count, stores = changed.count(), "changes"
+        if max_id is None:
+            max_id, stores = scd2.max_id(self._versions([run])), "all"
+        scd2.append_versions(changed, day, max_id, count).write.parquet(f"{path}/state=opened")
+        return {"stores": stores, "max_id": max_id + count, "new_versions": count}
+
+    def write_facts(self, run: str, rows: DataFrame) -> int:
+        """Store a run's distinct ``id, login_date`` rows; returns their number."""
+        rows.select("id", "login_date").write.parquet(f"{self.location}/fact/run={run}")
+        return self._read("fact", [run], "id bigint, login_date date, run string").count()
+
+    def write_quarantine(self, run: str, rows: DataFrame) -> int:
+        """Keep a run's rejected feed rows; returns their number."""
+        path = f"{self.location}/quarantine/run={run}"
+        rows.write.parquet(path)
         return self.spark.read.parquet(path).count()
 
-    def write_fact(self, commit_id: str, rows: DataFrame) -> int:
-        """Write fact slices of the commit, partitioned by login day, and
-        return the number of rows written (an empty batch writes no folder)."""
-        (
-            rows.select("id", "login_date")
-            .withColumn("commit", F.lit(commit_id))
-            .write.mode("append")
-            .partitionBy("commit", "login_date")
-            .parquet(self._fact_dir)
-        )
-        try:
-            return (
-                self.spark.read.schema(_STORED_FACT)
-                .option("basePath", self._fact_dir)
-                .parquet(f"{self._fact_dir}/commit={commit_id}")
-                .count()
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return 0
-
-    def finish(
-        self,
-        commit_id: str,
-        commit: Commit,
-        dimension: Snapshot,
-        fact_path: str | None = None,
-    ) -> str:
-        """Append the log row that makes the commit visible."""
-        row = (
-            int(commit_id.split("-")[0]), commit_id, commit.action, commit.load_date,
-            dimension.live, fact_path,
-            dict(commit.fact_days), commit.clear_from, int(commit.max_id),
-            commit.max_effective, commit.staged_rows, commit.changes,
-            commit.new_versions, commit.gate_status, commit.source,
-            commit.rejected_rows, dimension.settled, dimension.settled_before,
-        )
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._commits_dir)
-        self.log().append(dict(zip(COMMIT_SCHEMA.fieldNames(), row)))
-        return commit_id
-
-    def adopt(self, dimension_path: str, fact_path: str) -> str:
-        """First commit: take existing tables as they are, without copying.
-        They are only ever read; later commits write beside them."""
-        dim = self.spark.read.schema(DIM_SCHEMA).parquet(dimension_path)
-        fct = self.spark.read.schema(FACT_SCHEMA).parquet(fact_path)
-        stats = dim.agg(F.max("id").alias("m"), F.max("effective_date").alias("e")).first()
-        days = {
-            r["login_date"]: int(r["n"])
-            for r in fct.groupBy("login_date").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        commit_id = self.begin()
-        return self.finish(
-            commit_id,
-            Commit(action="adopt", fact_days=days, max_id=int(stats["m"] or 0),
-                   max_effective=stats["e"]),
-            Snapshot(dimension_path),
-            fact_path=fact_path,
-        )
+    def finish_load(self, run: str, day: dt.date, fact_rows: int, **values) -> None:
+        self._finish(run, "load", load_date=day, state_date=day, fact_days={day: fact_rows}, **values)
+
+    def replace_day(self, day: dt.date, rows: DataFrame) -> None:
+        """Replace one login day of the fact; the dimension stays as it is."""
+        run = self.begin()
+        self._finish(run, "fact", load_date=day, fact_days={day: self.write_facts(run, rows)})
+
+    def rewind(self, day: dt.date) -> None:
+        """Undo every load from ``day`` on and clear those login days. Where an
+        earlier load is in effect its dimension counts again."""
+        run, values = self.begin(), {}
+        start, max_id = self._start_of(day)
+        if max_id is None:
+            state = F.when(F.col("is_current"), "current").otherwise("closed")
+            start.withColumn("state", state).write.partitionBy("state").parquet(f"{self.location}/dimension/run={run}")
+            values = {"stores": "all", "max_id": scd2.max_id(self._versions([run]))}
+        self._finish(run, "rewind", load_date=day, state_date=day - dt.timedelta(days=1), **values)
 
 
 def open_tables(spark: SparkSession, dim_path: str, fact_path: str) -> tuple[DataFrame, DataFrame]:
@@ -330,12 +214,8 @@ def open_tables(spark: SparkSession, dim_path: str, fact_path: str) -> tuple[Dat
     schemas; a table that does not exist reads as empty. Nothing is created."""
 
     def read(path: str, schema: T.StructType) -> DataFrame:
-        try:
-            df = spark.read.schema(schema).parquet(path)
-            return df.select(*[f.name for f in schema.fields])
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], schema)
-            raise
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
     return read(dim_path, DIM_SCHEMA), read(fact_path, FACT_SCHEMA)

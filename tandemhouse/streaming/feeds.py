@@ -16,7 +16,6 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tandemhouse.operators import pages as pg
 from tandemhouse.operators import staging
@@ -118,7 +117,7 @@ def ingest_exports(spark: SparkSession, root: str, location: str) -> Warehouse:
 
     An export of feed date F loads day D = F - 1 (gate off). A run takes all
     files present when it starts, so start it when an export is delivered.
-    Each load is a commit tagged with its export and row count. Where the tag
+    Each load is tagged with its export and row count. Where the tag
     of a day differs from what has arrived (a new export, a later one of a day
     already loaded, or files that came after the load) the warehouse is rewound
     to the first such day, and that day and all later ones are loaded from the
@@ -134,7 +133,7 @@ def ingest_exports(spark: SparkSession, root: str, location: str) -> Warehouse:
         return wh
     first = min(stale)
     if any(d >= first for d in loaded):
-        loads.rewind_to(wh, first)
+        wh.rewind(first)
     due = [e for e in exports if e.load_date >= first]
     profiles = rows_of(staged, due).select(*t.PROFILE_COLUMNS)
     days = loads.StagedDays(spark, profiles, f"{location}/work-{wh.begin()}")
@@ -190,44 +189,31 @@ def streaming_login_counts(spark: SparkSession, root: str, location: str | None
 
 # ------------------------------------------------------------ first seen
 
-FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("first_feed_date", T.DateType()),
-        T.StructField("first_exported_at", T.TimestampType()),
-    ]
-)
+SIGHTING_SCHEMA = "user_id bigint, feed_date date, exported_at timestamp, is_new boolean"
 
 
 def first_seen(spark: SparkSession, root: str, location: str) -> DataFrame:
-    """Members in the feed who are not in the dimension, each emitted once,
-    in the batch where it is first seen.
+    """Members in the feed who are not in the dimension, with when they first
+    appeared.
 
-    The dimension's member ids are a static side of a stream-static anti
-    join. Each batch keeps, per new member, its earliest (feed date, export)
-    and appends only members not emitted by an earlier batch.
+    Each batch is reduced to the earliest (feed date, export) per member. A
+    member is announced once (``is_new``), in the first batch that has it. An
+    export of an older feed date that arrives later adds a correction; the
+    earliest sighting counts, so the order of arrival does not matter.
     """
     known = t.dimension(spark, root).select("user_id").filter(F.col("user_id").isNotNull())
-    sink = f"{location}/first_seen"
+    sightings = f"{location}/sightings"
+    spark.createDataFrame([], SIGHTING_SCHEMA).write.mode("append").parquet(sightings)
 
-    def emitted() -> DataFrame:
-        try:
-            return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(sink)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return spark.createDataFrame([], FIRST_SEEN_SCHEMA)
+    def earliest(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct("feed_date", "exported_at")).alias("first")
+        return rows.groupBy("user_id").agg(first)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("user_id").agg(
-            F.min(F.struct("feed_date", "exported_at")).alias("_f")
-        ).select(
-            "user_id",
-            F.col("_f.feed_date").alias("first_feed_date"),
-            F.col("_f.exported_at").alias("first_exported_at"),
-        )
-        new = earliest.join(emitted().select("user_id"), "user_id", "left_anti")
-        new.write.mode("append").parquet(sink)
+        stored = earliest(spark.read.parquet(sightings)).withColumnRenamed("first", "stored")
+        earliest(batch).join(stored, "user_id", "left").filter(
+            F.col("stored").isNull() | (F.col("first") < F.col("stored"))
+        ).select("user_id", "first.*", F.col("stored").isNull().alias("is_new")).write.mode("append").parquet(sightings)
 
     stream = read_stream(spark, root, t.FEED)
     unknown = staging.type_profiles(stream, keep=("exported_at",)).filter(
@@ -236,7 +222,11 @@ def first_seen(spark: SparkSession, root: str, location: str) -> DataFrame:
     run_until_caught_up(
         unknown.writeStream.foreachBatch(apply_batch), f"{location}/checkpoints/first-seen"
     )
-    return emitted()
+    return earliest(spark.read.parquet(sightings)).select(
+        "user_id",
+        F.col("first.feed_date").alias("first_feed_date"),
+        F.col("first.exported_at").alias("first_exported_at"),
+    )
 
 
 def first_seen_members(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from helpers import d, empty_facts
-from tandemhouse.operators import staging
+from tandemhouse.operators import scd2, staging
 from tandemhouse.plans import loads
 from tandemhouse.sources import tables as t
 
@@ -16,8 +16,8 @@ def test_daily_job_quarantines_and_reports(spark, data_dir, run_dir):
     bad = staging.reject_bad_rows(feed).filter(F.col("feed_date") == "2024-03-02").count()
     assert report.status == "loaded"
     assert report.rejected_rows == bad
-    assert wh.head()["rejected_rows"] == bad
-    assert wh.head()["fact_days"] == {d("2024-03-01"): report.fact_rows}
+    assert wh.log()[-1]["rejected_rows"] == bad
+    assert wh.log()[-1]["fact_days"] == {d("2024-03-01"): report.fact_rows}
 
 
 def test_rerun_gives_identical_tables(spark, data_dir, run_dir):
@@ -55,21 +55,42 @@ def test_blocked_gate_changes_nothing(spark, data_dir, run_dir):
     assert stored.lower == report.lower and stored.upper == report.upper
 
 
-def test_later_loads_leave_settled_versions_where_they_are(spark, data_dir, run_dir):
+def test_closed_versions_are_written_once(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.001"
     wh = loads.open_run(spark, root, run_dir, "test")
     profiles = staging.parse_profiles(t.feed(spark, root))
-    loads.load_day(wh, profiles, "2024-03-01", gate=False)
-    first = wh.snapshot()
-    closed = wh.dimension().filter("not is_current and expiration_date < '2024-02-29'")
-    assert spark.read.parquet(*first.settled).count() == closed.count() > 0
-    loads.load_day(wh, profiles, "2024-03-02", gate=False)
-    second = wh.snapshot()
-    assert second.settled[: len(first.settled)] == first.settled
-    assert wh.versions(second, settled=False).filter("not is_current and expiration_date < '2024-03-01'").count() == 0
+    for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
+        loads.load_day(wh, profiles, day, gate=False)
+    stored = spark.read.parquet(f"{run_dir}/dimension").filter("state = 'closed'")
+    closed = wh.dimension().filter("not is_current")
+    assert stored.count() == stored.select("id").distinct().count() == closed.count() > 0
+    last = stored.filter(F.col("run") == wh.log()[-1]["run"])
+    assert {r.expiration_date for r in last.collect()} <= {d("2024-03-02")}
     assert wh.dimension().count() == wh.dimension().select("id").distinct().count()
 
 
+def test_the_merge_shuffles_the_dimension_once(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.001"
+    profiles = staging.parse_profiles(t.feed(spark, root))
+    staging.day_changeset_input(profiles, "2024-03-01").write.parquet(f"{run_dir}/day")
+    merged = scd2.merge_day(t.dimension(spark, root), spark.read.parquet(f"{run_dir}/day"), "2024-03-01")
+    merged.collect()
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # The versions meet the profiles in windows per member, not in joins.
+    assert "Join" not in plan and plan.count("Window [") == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_load_that_crashed_leaves_no_trace(spark, data_dir, run_dir):
+    root = f"{data_dir}/sf0.001"
+    wh = loads.open_run(spark, root, run_dir, "test")
+    profiles = staging.parse_profiles(t.feed(spark, root))
+    loads.load_day(wh, profiles, "2024-03-01", gate=False)
+    before = sorted(wh.dimension().collect())
+    wh.merge(wh.begin(), staging.day_changeset_input(profiles, "2024-03-02"), d("2024-03-02"))
+    assert sorted(loads.open_run(spark, root, run_dir, "test").dimension().collect()) == before
+
+
 def test_scheduled_runs_commit_only_loaded_days(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.01"
     wh, reports = loads.run_schedule(spark, root, run_dir)

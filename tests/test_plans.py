@@ -41,7 +41,7 @@ def test_feed_scan_reads_only_needed_columns(spark, data_dir):
     assert "description" not in text.split("ReadSchema")[-1].split("\n")[0]
 
 
-def test_fact_read_lists_only_current_slices(spark, data_dir, run_dir):
+def test_fact_read_lists_only_current_runs(spark, data_dir, run_dir):
     from tandemhouse.plans import loads
 
     root = f"{data_dir}/sf0.001"

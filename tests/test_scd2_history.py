@@ -108,7 +108,7 @@ def test_rewind_then_reload_restores_the_history(spark, run_dir):
     wh = Warehouse(spark, run_dir)
     for day in ["2022-03-01", "2022-03-02", "2022-03-03"]:
         loads.load_day(wh, feed, day, gate=False, refuse_past=False)
-    loads.rewind_to(wh, "2022-03-02")
+    wh.rewind(d("2022-03-02"))
     after_rewind = dim_rows(wh.dimension())
     assert after_rewind == {
         (1, 1, "English", "a", d("2022-03-01"), OPEN, True),
