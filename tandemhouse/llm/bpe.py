@@ -1,34 +1,42 @@
 """Byte-pair encoding by a tokenization automaton, and decoding.
 
-The merges of a tokenizer file define a deterministic automaton over tokens
-that accepts exactly the token sequences byte-pair encoding produces. It
-starts with one state that allows any symbol after any other. Each merge, in
-order, adds an arc for the joined token wherever its two parts follow each
-other, and takes the second part away from the state that the first part
-leads to. The state after a token therefore depends on that token alone, and
-its arcs are worked out from that rule the first time they are needed and
-kept in a table.
-
-A word's encoding is the one path of the automaton that spells it.
+The merges of a tokenizer file are compiled into a deterministic automaton
+over tokens that accepts exactly the token sequences byte-pair encoding
+produces. It starts with one state that allows any symbol after any other.
+Each merge, in order, adds an arc for the joined token wherever its two parts
+follow each other, and takes the second part away from the state that the
+first part leads to. The state after a token depends on that token alone.
+
+What a merge takes away holds for every state whose last symbol at that time
+was the first part, and for every token whose first symbol was the second.
+Numbered in the order in which parts grew into tokens, both are ranges. So a
+state is a short sorted list of ranges of tokens that may not follow, and the
+automaton is a few flat arrays. A word's encoding is its one path that spells it.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Entries a worker keeps of words and of arcs before it starts afresh.
-KEPT_WORDS, KEPT_ARCS = 200_000, 300_000
+# Bytes of encoded words a worker keeps before older ones make room, with what
+# a dictionary needs for each; and texts encoded at once.
+KEPT_BYTES, ENTRY_BYTES = 16_000_000, 200
+SLICE = 256
 
 
 def byte_symbols() -> list[str]:
@@ -41,66 +49,120 @@ def byte_symbols() -> list[str]:
 
 
 class TokenAutomaton:
-    """States are tokens; ``arcs`` tells for pairs of them whether the second
-    may stand after the first once all merges are made."""
-
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]]):
-        self.ids = vocab
-        self.longest = max(map(len, vocab), default=0)
-        self.parts: dict[int, tuple[int, int, int]] = {}
-        self.merged: dict[tuple[int, int], int] = {}
-        for time, (left, right) in enumerate(merges):
-            a, b = vocab[left], vocab[right]
-            self.parts.setdefault(vocab[left + right], (time, a, b))
-            self.merged.setdefault((a, b), time)
-        self.arcs: dict[int, bool] = {}
-
-    def _allowed(self, first: int, second: int) -> bool:
-        until = len(self.merged) + len(self.parts) + 1
-        base = (-1, -1, -1)
-        while True:
-            if self.merged.get((first, second), until) < until:
-                return False
-            born, _, tail = self.parts.get(first, base)
-            made, head, _ = self.parts.get(second, base)
-            if born < 0 and made < 0:
-                return True
-            if made > born:
-                # Of equal symbols in a row the first two join, so a merge of
-                # a token with itself also counts against the token before.
-                second, until = head, min(until, made + 1)
+    """States are tokens. ``row`` tells where the ranges ``low`` to ``high`` of
+    a state begin; a token whose ``head`` number lies in one may not follow.
+    ``steps`` leads from letter to letter through the tokens' names."""
+
+    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], end_mark: str):
+        size = max(vocab.values(), default=-1) + 1
+        joins = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
+        made: dict[int, int] = {}
+        for time, (_, _, joined) in enumerate(joins):
+            made.setdefault(joined, time)
+
+        # From the last merge back: how many tokens have grown so far from each
+        # one as their last part (tails) or first part (heads), itself included.
+        tails, heads = [1] * size, [1] * size
+        tail, head = [0] * size, [0] * size
+        taken = np.zeros((len(joins), 4), np.int64)
+        for time in range(len(joins) - 1, -1, -1):
+            first, second, joined = joins[time]
+            grows = made[joined] == time
+            # Of equal symbols in a row the first two join, so a symbol that
+            # joins its like may not stand before the joined pair either.
+            pair = heads[joined] if grows and first == second else 0
+            taken[time] = first, tails[first], second, heads[second] + pair
+            if grows:
+                tail[joined], head[joined] = tails[second], heads[first]
+                tails[second] += tails[joined]
+                heads[first] += heads[joined]
+        # Tokens that are no merge begin ranges of their own.
+        begin = [0, 0]
+        for token in range(size):
+            if token not in made:
+                tail[token], head[token] = begin
+                begin = [begin[0] + tails[token], begin[1] + heads[token]]
+        for joined, time in made.items():
+            first, second, _ = joins[time]
+            tail[joined] += tail[second]
+            head[joined] += head[first]
+
+        tail_of, head_of = np.array(tail, np.int64), np.array(head, np.int64)
+        first, width, second, span = taken.T
+        state = np.repeat(tail_of[first] - np.cumsum(width) + width, width) + np.arange(width.sum())
+        low = np.repeat(head_of[second], width)
+        high = low + np.repeat(span, width)
+        order = np.lexsort((low, state))
+        state, low, high = state[order], low[order], high[order]
+        # Ranges lie apart or within each other; the outer ones are enough.
+        reach = np.maximum.accumulate(state * (size + 1) + high)
+        outer = np.ones(len(state), bool)
+        outer[1:] = state[1:] * (size + 1) + high[1:] > reach[:-1]
+        counts = np.bincount(state[outer], minlength=size)
+        begins = np.cumsum(counts) - counts
+        self.low, self.high = array("i", low[outer].tolist()), array("i", high[outer].tolist())
+        self.row = array("i", begins[tail_of].tolist())
+        self.row_end = array("i", (begins + counts)[tail_of].tolist())
+        self.head = array("i", head)
+
+        # A letter is a byte, or a byte and 256 where the word ends.
+        letters = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        self.steps: dict[int, int] = {}
+        names = array("i", [-1])
+        for name, token in vocab.items():
+            ends = bool(end_mark) and name.endswith(end_mark)
+            spelled = [letters.get(c) for c in (name[: -len(end_mark)] if ends else name)]
+            if not spelled or None in spelled:
+                continue
+            spelled[-1] += 256 * ends
+            node = 0
+            for letter in spelled:
+                key = node << 9 | letter
+                node = self.steps.get(key)
+                if node is None:
+                    node = self.steps[key] = len(names)
+                    names.append(-1)
+            names[node] = token
+        self.names, self.marks_end = names, bool(end_mark)
+
+    def encode(self, word: bytes) -> list[int]:
+        """The path that spells ``word``.
+
+        Exactly one path spells each beginning of the word; ``last`` has its
+        last token and ``came`` where that starts."""
+        step, names, head, low, high = self.steps.get, self.names, self.head, self.low, self.high
+        letters = list(word)
+        if self.marks_end:
+            letters[-1] += 256
+        n = len(letters)
+        last, came = [-1] * (n + 1), [0] * (n + 1)
+        for start in range(n):
+            if last[n] >= 0:
+                break
+            before = last[start]
+            if before >= 0:
+                begin, end = self.row[before], self.row_end[before]
+            elif start:
+                continue
             else:
-                first, until = tail, born
-
-    def encode(self, word: str, end_mark: str) -> list[int]:
-        """The path that spells ``word``, in byte symbols, and the end mark.
-
-        ``last[i]`` is the start and token of the last arc of the path that
-        spells the first ``i`` symbols; exactly one arc fits each place."""
-        ids, arcs, n = self.ids.get, self.arcs, len(word)
-        last = [(0, -1)]
-        for end in range(1, n + 1):
-            mark = end_mark if end == n else ""
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                token = ids(word[start:end] + mark)
-                if token is None:
-                    continue
-                if not start:
-                    break
-                before = last[start][1]
-                arc = before << 32 | token
-                fits = arcs.get(arc)
-                if fits is None:
-                    fits = arcs[arc] = self._allowed(before, token)
-                if fits:
+                begin = end = 0
+            node = 0
+            for at in range(start, n):
+                node = step(node << 9 | letters[at])
+                if node is None:
                     break
-            else:
+                token = names[node]
+                if token >= 0 and last[at + 1] < 0:
+                    number = head[token]
+                    found = bisect_right(low, number, begin, end)
+                    if found == begin or high[found - 1] <= number:
+                        last[at + 1], came[at + 1] = token, start
+        path, at = [], n
+        while at:
+            if last[at] < 0:
                 raise ValueError(f"no tokens spell {word!r}")
-            last.append((start, token))
-        path, end = [], n
-        while end:
-            end, token = last[end]
-            path.append(token)
+            path.append(last[at])
+            at = came[at]
         return path[::-1]
 
 
@@ -114,26 +176,20 @@ class WordTokenizer:
     def __init__(self, spec: dict):
         model = spec["model"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.automaton = TokenAutomaton(model["vocab"], merges)
-        self.end = model["end_of_word_suffix"] or ""
+        self.automaton = TokenAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        self.symbols = byte_symbols()
         self.words: dict[str, bytes] = {}
-
-    def _word_ids(self, word: str) -> bytes:
-        symbols = "".join([self.symbols[b] for b in word.encode()])
-        return np.array(self.automaton.encode(symbols, self.end), "<u4").tobytes()
+        self.older: dict[str, bytes] = {}
+        self.kept = 0
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text, each as four little-endian bytes."""
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        if len(self.automaton.arcs) > KEPT_ARCS:
-            self.automaton.arcs.clear()
+        if self.kept > KEPT_BYTES:
+            self.words, self.older, self.kept = {}, self.words, 0
         out = []
         for part in self.marks.split(text or "") if self.special else [text or ""]:
             if part in self.special:
@@ -144,7 +200,12 @@ class WordTokenizer:
             for word in self.word.findall(plain):
                 ids = self.words.get(word)
                 if ids is None:
-                    ids = self.words[word] = self._word_ids(word)
+                    ids = self.older.get(word)
+                    if ids is None:
+                        path = self.automaton.encode(word.encode())
+                        ids = struct.pack(f"<{len(path)}I", *path)
+                    self.words[word] = ids
+                    self.kept += len(word) + len(ids) + ENTRY_BYTES
                 out.append(ids)
         return b"".join(out)
 
@@ -170,16 +231,18 @@ def encode_texts(
     Columns of the same names are replaced.
     """
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = _tokenizer(spec)
-        for texts in batches:
-            ids = [own.encode(t) for t in texts]
-            made = {"ids": ids}
-            if decoded_col:
-                made["decoded"] = [own.decode(i) for i in ids]
-            yield pd.DataFrame(made, dtype=object)
-
-    coded = F.pandas_udf(run, "ids binary" + ", decoded string" * bool(decoded_col))(df[text_col])
+        for batch in batches:
+            # A few texts at a time, so a batch's ids are never all in memory.
+            for a in range(0, len(batch), SLICE):
+                ids = [own.encode(t.as_py()) for t in batch[a : a + SLICE]]
+                made = {"ids": pa.array(ids, pa.binary())}
+                if decoded_col:
+                    made["decoded"] = pa.array([own.decode(i) for i in ids], pa.string())
+                yield pa.StructArray.from_arrays(list(made.values()), list(made))
+
+    coded = F.arrow_udf(run, "ids binary" + ", decoded string" * bool(decoded_col))(df[text_col])
     names = {"ids": ids_col} | ({"decoded": decoded_col} if decoded_col else {})
     kept = [df[f"`{c}`"] for c in df.columns if c not in names.values()]
     return df.select(*kept, coded.alias("_coded")).select(
