@@ -128,42 +128,48 @@ class TokenAutomaton:
     def encode(self, word: bytes) -> list[int]:
         """The path that spells ``word``.
 
-        Exactly one path spells each beginning of the word; ``last`` has its
-        last token and ``came`` where that starts."""
+        From each state the longest token that may follow is tried first.
+        Only one path spells each beginning of the word, so a place from which
+        no token leads on is never tried again."""
         step, names, head, low, high = self.steps.get, self.names, self.head, self.low, self.high
         letters = list(word)
         if self.marks_end:
             letters[-1] += 256
-        n = len(letters)
-        last, came = [-1] * (n + 1), [0] * (n + 1)
-        for start in range(n):
-            if last[n] >= 0:
-                break
-            before = last[start]
-            if before >= 0:
-                begin, end = self.row[before], self.row_end[before]
-            elif start:
-                continue
-            else:
-                begin = end = 0
-            node = 0
-            for at in range(start, n):
-                node = step(node << 9 | letters[at])
+        n, at = len(letters), 0
+        path: list[int] = []
+        tried: list[tuple[int, list[int], list[int]]] = []
+        closed: set[int] = set()
+        while at < n:
+            node, tokens, ends = 0, [], []
+            for i in range(at, n):
+                node = step(node << 9 | letters[i])
                 if node is None:
                     break
                 token = names[node]
-                if token >= 0 and last[at + 1] < 0:
-                    number = head[token]
-                    found = bisect_right(low, number, begin, end)
-                    if found == begin or high[found - 1] <= number:
-                        last[at + 1], came[at + 1] = token, start
-        path, at = [], n
-        while at:
-            if last[at] < 0:
-                raise ValueError(f"no tokens spell {word!r}")
-            path.append(last[at])
-            at = came[at]
-        return path[::-1]
+                if token >= 0:
+                    tokens.append(token)
+                    ends.append(i + 1)
+            while True:
+                if not tokens:
+                    if not tried:
+                        raise ValueError(f"no tokens spell {word!r}")
+                    closed.add(at)
+                    at, tokens, ends = tried.pop()
+                    path.pop()
+                    continue
+                token, end = tokens.pop(), ends.pop()
+                if end in closed:
+                    continue
+                if path:
+                    begin, number = self.row[path[-1]], head[token]
+                    found = bisect_right(low, number, begin, self.row_end[path[-1]])
+                    if found > begin and high[found - 1] > number:
+                        continue
+                tried.append((at, tokens, ends))
+                path.append(token)
+                at = end
+                break
+        return path
 
 
 class WordTokenizer:
