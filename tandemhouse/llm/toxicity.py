@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Terms are words and word beginnings, so inflected and compound insults share
-terms. All terms of a text count, in its vector and in its length. The inverse
+Terms are words and word beginnings of four letters, so inflected and compound
+insults share terms. All terms of a text count, in its vector and in its length. The inverse
 document frequency of a term is scaled by how differently toxic and other
 examples use it, so a few insults are not outweighed by a long text's topic.
 
@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from heapq import nlargest
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ COMMON = 1 / 12
 BATCH = 64
 NEIGHBOURS = 15
 TOXIC = 0.7
-STEMS = (4, 5, 6)
+STEMS = (4,)
 # Weight of terms that both classes use alike, and pseudo-examples per term.
 NEUTRAL = 0.1
 PRIOR = 4
@@ -102,27 +103,19 @@ class Examples:
     def vector(self, text: str | None) -> dict[int, float]:
         """The text's weighted terms, by place. All its terms together have
         length one, those that no example has too."""
-        counts: dict[int, int] = {}
-        others: dict[str, int] = {}
-        stems: dict[str, int] = {}
-        found, place = Counter(words(text)), self.place.get
-        for m in STEMS:
-            for word, n in found.items():
-                if len(word) >= m:
-                    stem = word[:m] + "-"
-                    stems[stem] = stems.get(stem, 0) + n
-        for part in (found, stems):
-            for term, n in part.items():
-                at = place(term)
-                if at is None:
-                    others[term] = others.get(term, 0) + n
-                else:
-                    counts[at] = counts.get(at, 0) + n
-        terms = np.fromiter(counts, np.int64, len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weights[terms]
-        rest = (1 + np.log(np.fromiter(others.values(), float, len(others)))) * self.unseen
-        norm = np.sqrt(values @ values + rest @ rest)
-        return dict(zip(counts, (values / norm).tolist(), strict=True)) if counts else {}
+        found = words(text)
+        terms = Counter(found)
+        for n in STEMS:
+            terms.update([w[:n] + "-" for w in found if len(w) >= n])
+        if not terms:
+            return {}
+        place = np.fromiter(map(self.place.get, terms, repeat(-1)), np.int64, len(terms))
+        known = place >= 0
+        weights = np.full(len(terms), self.unseen)
+        weights[known] = self.weights[place[known]]
+        values = (1 + np.log(np.fromiter(terms.values(), float, len(terms)))) * weights
+        values /= np.sqrt(values @ values) or 1.0
+        return dict(zip(place[known].tolist(), values[known].tolist(), strict=True))
 
     def build(self, ids: list[int], labels: list[int], vectors: Iterable[dict[int, float]]) -> None:
         """Index the examples; those without terms only tell how often a text
@@ -150,17 +143,24 @@ class Examples:
         self.values = np.concatenate([found[r[2]][1] for r in rows])[order]
 
     @cached_property
-    def blocks(self) -> tuple[dict[int, int], np.ndarray, np.ndarray]:
-        """Columns of the common terms, their weights by block, example and
-        column, and the greatest of each block."""
-        docs = np.diff(self.ends, prepend=0)
+    def docs(self) -> np.ndarray:
+        """How many examples have each term."""
+        return np.diff(self.ends, prepend=0)
+
+    @cached_property
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The column of each common term (-1 for others), their weights by
+        block, example and column, and the greatest of each block."""
+        docs = self.docs
         common = np.nonzero(docs > COMMON * len(self.ids))[0]
         table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(common)), np.float32)
         for column, term in enumerate(common):
             own = slice(self.ends[term] - docs[term], self.ends[term])
             table[self.posts[own], column] = self.values[own]
         table = table.reshape(-1, BLOCK, len(common))
-        return {t: c for c, t in enumerate(common.tolist())}, table, table.max(axis=1)
+        columns = np.full(len(docs), -1)
+        columns[common] = np.arange(len(common))
+        return columns, table, table.max(axis=1)
 
     def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the exact ``k`` nearest examples."""
@@ -172,19 +172,17 @@ class Examples:
         columns, table, most = self.blocks
         width = len(table) * BLOCK
         sums = np.zeros((len(vectors), width), np.float32)
-        common = np.zeros((len(vectors), len(columns)), np.float32)
+        common = np.zeros((len(vectors), table.shape[2]), np.float32)
         for n, vector in enumerate(vectors):
-            posts, values = [], []
-            for term, value in vector.items():
-                column = columns.get(term)
-                if column is not None:
-                    common[n, column] = value
-                else:
-                    own = slice(self.ends[term - 1] if term else 0, self.ends[term])
-                    posts.append(self.posts[own])
-                    values.append(self.values[own] * np.float32(value))
-            if posts:
-                sums[n] = np.bincount(np.concatenate(posts), np.concatenate(values), width)
+            terms = np.fromiter(vector, np.int64, len(vector))
+            values = np.fromiter(vector.values(), np.float32, len(vector))
+            column = columns[terms]
+            common[n, column[column >= 0]] = values[column >= 0]
+            # The postings of the other terms, gathered at once.
+            terms, values = terms[column < 0], values[column < 0]
+            docs, after = self.docs[terms], np.cumsum(self.docs[terms])
+            own = np.repeat(self.ends[terms] - after, docs) + np.arange(docs.sum())
+            sums[n] = np.bincount(self.posts[own], self.values[own] * np.repeat(values, docs), width)
         # The sums so far can only grow, so their k-th best is a lower bound.
         least = np.partition(sums, -min(k, width), axis=1)[:, -min(k, width)]
         bounds = common @ most.T + sums.reshape(len(vectors), -1, BLOCK).max(axis=2)
@@ -219,7 +217,7 @@ class Examples:
 
     def __getstate__(self) -> dict:
         """Without what each process works out itself."""
-        return {k: v for k, v in self.__dict__.items() if k not in ("blocks", "names")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("blocks", "docs", "names")}
 
 
 def fit(sample: DataFrame) -> Examples:
