@@ -4,6 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 from tandemhouse.operators import analytics
+from tandemhouse.plans.runs import run_history_report
 from tandemhouse.sources import tables as t
 
 
@@ -72,3 +73,16 @@ def test_language_demand_matches_daily_sets(spark, data_dir):
     rows = analytics.language_demand_history(dim, last).collect()
     assert {(r.day, r.language): tuple(r)[2:] for r in rows} == {k: v for k, v in want.items() if any(v)}
     assert len(rows) == len({(r.day, r.language) for r in rows}) > 0
+
+
+def test_runs_that_never_started_count_last(spark, run_dir):
+    def at(hour):
+        return dt.datetime(2024, 3, 5, hour)
+
+    rows = [(1, at(1), at(3), "success"), (2, at(1), at(5), "failed"), (9, at(1), None, "running")]
+    runs = spark.createDataFrame(
+        rows, "run_id long, data_interval_start timestamp, start_date timestamp, state string"
+    )
+    runs.write.parquet(f"{run_dir}/batch_runs.parquet")
+    got = run_history_report(spark, run_dir).first()
+    assert (got.runs, got.failed_runs, got.last_run_id, got.last_state, got.succeeded) == (3, 1, 2, "failed", True)

@@ -1,7 +1,10 @@
 """Streaming jobs give the batch results and survive a restart."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from helpers import FEED_SCHEMA, empty_dim
 from tandemhouse.operators import pages as pg
 from tandemhouse.operators import quality, staging
 from tandemhouse.plans import loads
@@ -39,6 +42,23 @@ def test_first_seen_members_once_each(spark, data_dir, run_dir):
     assert not known & {r.user_id for r in rows}
 
 
+def test_first_sightings_do_not_depend_on_arrival(spark, run_dir):
+    """An export of an older feed date that comes later corrects the date."""
+    root = f"{run_dir}/tables"
+    empty_dim(spark).write.parquet(t.table_path(root, t.DIMENSION))
+    text = dict.fromkeys(t.FEED_TEXT_COLUMNS, "x") | {"last_login": "March 1, 2024"}
+    exports = [("1", 5, 6), ("2", 5, 6), ("1", 3, 7), ("1", 3, 8), ("2", 6, 9), ("3", 6, 9), ("bad", 2, 9)]
+    for n, (user, day, written) in enumerate(exports):
+        row = text | {"user_id": user, "feed_date": dt.date(2024, 3, day), "exported_at": dt.datetime(2024, 3, written)}
+        spark.createDataFrame([row], FEED_SCHEMA).write.mode("append").parquet(t.table_path(root, t.FEED))
+        if n % 2:
+            feeds.first_seen(spark, root, run_dir)
+    out = feeds.first_seen(spark, root, run_dir).collect()
+    assert {(r.user_id, r.first_feed_date.day, r.first_exported_at.day) for r in out} == {(1, 3, 7), (2, 5, 6), (3, 6, 9)}
+    announced = spark.read.parquet(f"{run_dir}/sightings").filter("is_new")
+    assert sorted(r.user_id for r in announced.collect()) == [1, 2, 3]
+
+
 def test_ingest_resumes_without_reapplying_exports(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.001"
     wh = feeds.ingest_exports(spark, root, run_dir)
