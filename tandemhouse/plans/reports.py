@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhouse.operators import analytics, partners, staging
+from tandemhouse.operators import analytics, forecast, partners, staging
 from tandemhouse.operators.analytics import latest_version_per_member
 from tandemhouse.operators.scd2 import dim_current
-from tandemhouse.plans.defaults import LAST_HISTORY_DAY, MID_HISTORY_DAY
+from tandemhouse.plans.defaults import FORECAST_DAY, LAST_HISTORY_DAY, MID_HISTORY_DAY
 from tandemhouse.sources import tables as t
 
 
@@ -139,3 +139,9 @@ def login_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def language_demand_history(spark: SparkSession, root: str, last_day=LAST_HISTORY_DAY) -> DataFrame:
     return analytics.language_demand_history(t.dimension(spark, root), last_day)
+
+
+def login_forecast(spark: SparkSession, root: str, day=FORECAST_DAY) -> DataFrame:
+    """How likely each member of the feed logs in within a week after ``day``, to
+    recommend partners who will answer."""
+    return forecast.login_forecast(staging.parse_profiles(t.feed(spark, root)), day)
