@@ -113,8 +113,8 @@ def matches(docs: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def _uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``context, uses``: how often each ``wanted`` context occurs at all in texts
-    that may hold identifiers.
+    """``context, uses``: how often each ``wanted`` context occurs at all, also in
+    texts without any identifier.
 
     A bit map of fixed size keeps most other words out of the shuffle."""
     group, bit = F.shiftrightunsigned("context", 6) % FILTER_GROUPS, F.col("context").bitwiseAND(63).cast("int")
@@ -132,8 +132,7 @@ def _uses(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.filter(F.transform(words, lambda _, i: _context(words, i, n)), may_be_wanted)
 
     return (
-        docs.where(F.col("text").rlike("[0-9]|@"))
-        .select(_words(F.col("text")).alias("words"))
+        docs.select(_words(F.col("text")).alias("words"))
         .select(F.explode(F.concat(*map(contexts, range(1, CONTEXT_WORDS + 1)))).alias("context"))
         .groupBy("context")
         .agg(F.count("*").alias("uses"))

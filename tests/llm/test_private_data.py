@@ -88,6 +88,13 @@ def test_contexts_of_several_words(spark):
     assert learnt(spark, texts) == {(48, "555-0199-77"), (50, "555-0199-79")}
 
 
+def test_contexts_count_in_texts_without_identifiers(spark):
+    # Made-up numbers. "home" precedes ten of them, but mostly stands without any.
+    texts = [f"home +1 (555) 010-{1000 + i}" for i in range(9)] + ["home 555-0199-77"]
+    assert learnt(spark, texts) == {(9, "555-0199-77")}
+    assert learnt(spark, texts + ["we went home again"] * 30) == set()
+
+
 def test_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     want = {r.doc_id: base_spans(r.text) for r in docs}
