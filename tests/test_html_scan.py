@@ -27,7 +27,7 @@ def test_comment_parts_text_nodes():
     assert next(root.elements()).texts() == ["one", "two & three"]
 
 
-@pytest.mark.parametrize("scan", ["scan_rows", "scan_options", "scan_page_ends"])
+@pytest.mark.parametrize("scan", ["scan_rows", "scan_options", "scan_page_ends", "scan_links"])
 def test_memory_does_not_grow_with_the_pages_of_a_batch(scan):
     html = PAGE.format("<tr><td>a<td>b" * 20).replace("<table>", "<table class=TblSrchResults>")
 
