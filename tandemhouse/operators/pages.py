@@ -43,11 +43,10 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """Parsing HTML is CPU-bound Python. When the scan gives fewer
     partitions than the cluster has cores (a few large files), deal the
     pages round-robin over the cores; a large archive already scans into
-    many partitions and is left as it is, so no shuffle is added there."""
-    if pages.isStreaming:
-        return pages
+    many partitions and is left as it is, so no shuffle is added there. What
+    a stream's next batch holds is not known, so its pages are always dealt."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if pages.isStreaming or pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
     return pages
 

@@ -32,8 +32,9 @@ def stream_path(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of a table, ``files_per_batch`` new files at a time."""
+def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the files of a table, at most ``files_per_batch`` new files at a
+    time: batches run one after another, the files of one side by side."""
     path = t.table_path(root, table)
     schema = spark.read.parquet(path).schema
     return (
@@ -77,7 +78,7 @@ def stage_arrivals(spark: SparkSession, root: str, location: str) -> DataFrame:
     The table's commit log takes each file exactly once, also when a batch
     is replayed, so an export may come in any number of files and order.
     """
-    feed = read_stream(spark, root, t.FEED, files_per_batch=1000)
+    feed = read_stream(spark, root, t.FEED)
     written = F.unix_micros(F.col("exported_at").cast("timestamp"))
     typed = (
         staging.type_profiles(feed, keep=("exported_at",))

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results and survive a restart."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,17 @@ def test_page_stream_equals_batch_extraction_after_restart(spark, data_dir, run_
     assert batch.exceptAll(streamed).count() == 0
 
 
+def test_pages_that_arrived_together_are_parsed_side_by_side(spark, data_dir, run_dir):
+    root = f"{run_dir}/tables"
+    source = t.pages(spark, f"{data_dir}/sf0.001")
+    source.repartition(3).write.parquet(t.table_path(root, t.PAGES))
+    streamed = feeds.extract_arriving_pages(spark, root, run_dir)
+    assert sorted(streamed.collect()) == sorted(pg.extract_profiles(source).collect())
+    batches = [p.name for p in Path(f"{run_dir}/checkpoints/pages/commits").iterdir() if p.name.isdigit()]
+    assert batches == ["0"]
+    assert len(streamed.inputFiles()) > 1
+
+
 def test_first_seen_members_once_each(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.01"
     feeds.first_seen(spark, root, run_dir)
