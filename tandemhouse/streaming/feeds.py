@@ -193,6 +193,26 @@ def streaming_login_counts(spark: SparkSession, root: str, location: str | None
 SIGHTING_SCHEMA = "user_id bigint, feed_date date, exported_at timestamp, is_new boolean"
 
 
+def earliest(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("feed_date", "exported_at")).alias("first")
+    return rows.groupBy("user_id").agg(first)
+
+
+def new_sightings(batch: DataFrame, known: DataFrame, sightings: DataFrame) -> DataFrame:
+    """What a batch adds to the ``sightings`` of members who are not ``known``.
+
+    Both tables grow with the members, so they are merged in by key; sent to
+    every task, they would pass through the driver with each batch.
+    """
+    stored = earliest(sightings).withColumnRenamed("first", "stored")
+    unknown = earliest(batch).join(known.hint("merge"), "user_id", "left_anti")
+    return (
+        unknown.join(stored.hint("merge"), "user_id", "left")
+        .filter(F.col("stored").isNull() | (F.col("first") < F.col("stored")))
+        .select("user_id", "first.*", F.col("stored").isNull().alias("is_new"))
+    )
+
+
 def first_seen(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Members in the feed who are not in the dimension, with when they first
     appeared.
@@ -206,22 +226,13 @@ def first_seen(spark: SparkSession, root: str, location: str) -> DataFrame:
     sightings = f"{location}/sightings"
     spark.createDataFrame([], SIGHTING_SCHEMA).write.mode("append").parquet(sightings)
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct("feed_date", "exported_at")).alias("first")
-        return rows.groupBy("user_id").agg(first)
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = earliest(spark.read.parquet(sightings)).withColumnRenamed("first", "stored")
-        earliest(batch).join(stored, "user_id", "left").filter(
-            F.col("stored").isNull() | (F.col("first") < F.col("stored"))
-        ).select("user_id", "first.*", F.col("stored").isNull().alias("is_new")).write.mode("append").parquet(sightings)
+        new_sightings(batch, known, spark.read.parquet(sightings)).write.mode("append").parquet(sightings)
 
     stream = read_stream(spark, root, t.FEED)
-    unknown = staging.type_profiles(stream, keep=("exported_at",)).filter(
-        F.col("user_id").isNotNull()
-    ).join(known, "user_id", "left_anti")
+    members = staging.type_profiles(stream, keep=("exported_at",)).filter(F.col("user_id").isNotNull())
     run_until_caught_up(
-        unknown.writeStream.foreachBatch(apply_batch), f"{location}/checkpoints/first-seen"
+        members.writeStream.foreachBatch(apply_batch), f"{location}/checkpoints/first-seen"
     )
     return earliest(spark.read.parquet(sightings)).select(
         "user_id",

@@ -44,6 +44,14 @@ def test_pages_that_arrived_together_are_parsed_side_by_side(spark, data_dir, ru
     assert len(streamed.inputFiles()) > 1
 
 
+def test_members_are_not_sent_to_every_task(spark):
+    rows = [(1, dt.date(2024, 3, 2), dt.datetime(2024, 3, 2), True), (2, dt.date(2024, 3, 2), dt.datetime(2024, 3, 2), True)]
+    batch = spark.createDataFrame(rows, feeds.SIGHTING_SCHEMA)
+    new = feeds.new_sightings(batch, batch.select("user_id").limit(1), batch.limit(0))
+    assert len(new.collect()) == 1
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_seen_members_once_each(spark, data_dir, run_dir):
     root = f"{data_dir}/sf0.01"
     feeds.first_seen(spark, root, run_dir)
