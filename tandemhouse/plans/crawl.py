@@ -112,5 +112,5 @@ def history_with_page_days(spark: SparkSession, root: str, location: str | None
     work = f"{wh.location}/work-{wh.begin()}"
     path = f"{work}/staging/profiles"
     profiles.write.mode("errorifexists").partitionBy("feed_date").parquet(path)
-    loads.apply_days(wh, spark.read.parquet(path), work)
+    loads.apply_days(wh, loads.StagedDays(spark, spark.read.parquet(path), work))
     return wh.dimension()

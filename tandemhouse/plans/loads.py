@@ -196,30 +196,32 @@ def backfill(
     """Apply every loadable feed day in order, gate off. Resumes after the
     last loaded day when ``location`` already holds a run."""
     wh = open_run(spark, root, location, "backfill")
-    work = f"{wh.location}/work-{wh.begin()}"
-    profiles = stage_feed(spark, t.feed(spark, root), work)
-    apply_days(wh, profiles, work, from_day=from_day)
+    apply_days(wh, staged_days(wh, root), from_day=from_day)
     return wh
 
 
+def staged_days(wh: Warehouse, root: str) -> StagedDays:
+    """Every load day of the feed under ``root``, staged beside the warehouse."""
+    work = f"{wh.location}/work-{wh.begin()}"
+    return StagedDays(wh.spark, stage_feed(wh.spark, t.feed(wh.spark, root), work), work)
+
+
 def apply_days(
     wh: Warehouse,
-    profiles: DataFrame,
-    work: str,
+    days: StagedDays,
     from_day: str | dt.date | None = None,
     gate: bool = False,
 ) -> list[LoadReport]:
-    """Load, in order, every day of ``profiles`` not yet loaded (and not
-    before ``from_day``)."""
-    days = StagedDays(wh.spark, profiles, work)
+    """Load, in order, every staged day not yet loaded (and not before
+    ``from_day``)."""
     done = wh.last_load_date()
     reports = []
-    for d in loadable_days(profiles):
+    for d in loadable_days(days.profiles):
         if from_day is not None and d < as_date(from_day):
             continue
         if done is not None and d <= done:
             continue
-        reports.append(load_day(wh, profiles, d, gate=gate, refuse_past=False, days=days))
+        reports.append(load_day(wh, days.profiles, d, gate=gate, refuse_past=False, days=days))
     return reports
 
 
@@ -315,8 +317,7 @@ def first_warehouse_load(spark: SparkSession, root: str, location: str | None =
     """Set up the warehouse of a new site: create its dimension and fact and
     load every available export in order, whatever tables ``root`` has."""
     wh = open_run(spark, None, location, "first-load")
-    work = f"{wh.location}/work-{wh.begin()}"
-    apply_days(wh, stage_feed(spark, t.feed(spark, root), work), work)
+    apply_days(wh, staged_days(wh, root))
     return wh.dimension()
 
 
@@ -329,12 +330,13 @@ def rewind_warehouse(spark: SparkSession, root: str, load_date=MID_HISTORY_DAY,
 
 def replay_from_day(spark: SparkSession, root: str, load_date=REPLAY_FROM_DAY,
                     location: str | None = None) -> DataFrame:
-    """Backfill, rewind to before D, then reload every later feed day."""
-    wh = backfill(spark, root, location)
+    """Backfill, rewind to before D, then reload every later feed day. Both
+    passes load the days staged once."""
+    wh = open_run(spark, root, location, "backfill")
+    days = staged_days(wh, root)
+    apply_days(wh, days)
     wh.rewind(as_date(load_date))
-    work = f"{wh.location}/work-{wh.begin()}"
-    profiles = stage_feed(spark, t.feed(spark, root), work)
-    apply_days(wh, profiles, work, from_day=load_date)
+    apply_days(wh, days, from_day=load_date)
     return wh.dimension()
 
 

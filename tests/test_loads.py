@@ -1,5 +1,7 @@
 """The daily job's side effects: quarantine, fact slices, gate blocks."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from helpers import d, empty_facts
@@ -139,3 +141,13 @@ def test_first_load_gives_gapless_histories(spark, data_dir, run_dir):
         ends[r.user_id] = r.expiration_date
     assert set(ends.values()) == {d("9999-12-31")}
     assert loads.open_run(spark, None, run_dir, "test").facts().count() > 0
+
+
+def test_replay_stages_the_feed_once(spark, data_dir, tmp_path, run_dir):
+    source = f"{data_dir}/sf0.001"
+    for table in (t.DIMENSION, t.FACT, t.FEED):
+        rows = spark.read.parquet(t.table_path(source, table))
+        (rows.filter("feed_date <= '2024-03-05'") if table == t.FEED else rows).write.parquet(t.table_path(str(tmp_path), table))
+    replayed = loads.replay_from_day(spark, str(tmp_path), "2024-03-03", run_dir)
+    assert sorted(replayed.collect()) == sorted(loads.backfill_history(spark, str(tmp_path)).collect())
+    assert len(list(Path(run_dir).glob("work-*/staging"))) == 1
