@@ -170,7 +170,7 @@ class Warehouse:
         start, max_id = self._start_of(day)
         path = f"{self.location}/dimension/run={run}"
         merged = scd2.merge_day(start, changes_in, day)
-        merged.hint("rebalance", "state").write.partitionBy("state").parquet(path)
+        merged.write.partitionBy("state").parquet(path)
         changed = self._versions([run]).filter("state = 'changed'")
         count, stores = changed.count(), "changes"
         if max_id is None:
