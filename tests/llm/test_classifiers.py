@@ -41,6 +41,43 @@ def test_block_bounds_keep_the_exact_nearest():
         assert index.nearest(q, 15)[1] == pytest.approx([c for c in cosines[:15] if c > 0])
 
 
+def test_light_terms_are_added_for_few_examples(monkeypatch):
+    # Every text has half of 200 light terms and a few of 6,000 telling ones.
+    rng = np.random.default_rng(3)
+    index = toxicity.Examples({f"t{i}": 0.1 if i < 3000 else 5.0 for i in range(9000)})
+
+    def vector():
+        terms = [*rng.choice(200, 100, replace=False), *(3000 + rng.choice(6000, 30, replace=False))]
+        x = np.where(np.array(terms) < 3000, 0.1, 5.0) * (1 + rng.random(130))
+        return dict(zip(map(int, terms), (x / np.linalg.norm(x)).tolist(), strict=True))
+
+    vectors = [vector() for _ in range(1000)]
+    index.build(list(range(1000)), [0] * 1000, vectors)
+    added, sums, light_sums = [], index.sums, index.light_sums
+    monkeypatch.setattr(index, "sums", lambda t, v: added.append(index.docs[t].sum()) or sums(t, v))
+    monkeypatch.setattr(index, "light_sums", lambda r, w: added.append(100 * len(r)) or light_sums(r, w))
+    asked = [vector() for _ in range(10)]
+    for q in asked:
+        cosines = sorted((sum(w * v.get(t, 0) for t, w in q.items()) for v in vectors), reverse=True)
+        assert index.nearest(q, 15)[1] == pytest.approx(cosines[:15])
+    assert sum(added) < 0.3 * sum(index.docs[t] for q in asked for t in q)
+
+
+def test_copies_of_an_example_rank_by_position():
+    index = toxicity.Examples({"a": 1.0, "b": 1.0})
+    index.build(list(range(400)), [0] * 400, [{0: 1.0}] * 300 + [{1: 1.0}] * 100)
+    assert index.nearest({0: 0.8, 1: 0.6}, 15)[0].tolist() == list(range(15))
+
+
+def test_weighted_terms_of_texts():
+    index = toxicity.Examples({"zwei": 1.0, "zwei-": 2.0, "an": 3.0}, unseen=1.0)
+    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    made = index.vectors([None, f" An{spaces}zwei ZWEIT", "?!", "neu"])
+    assert [places.tolist() for places, _ in made] == [[], [2, 0, 1], [], []]
+    values = np.array([3, 1, 2 * (1 + np.log(2))])
+    assert made[1][1] == pytest.approx(values / np.sqrt(values @ values + 1))
+
+
 def test_odd_texts_and_missing_labels(spark):
     rows = [(1, None, "s", 1), (2, "", "s", 1), (3, "word " * 300_000, "s", 0), (3, "x", None, 0)]
     docs = spark.createDataFrame(rows, DOCS)
